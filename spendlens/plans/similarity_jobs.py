@@ -102,9 +102,7 @@ CF_NORMALIZED_SQL = with_clean(_FEATURE_CTE + "\nSELECT * FROM norm")
 CF_NEIGHBORS_SQL = with_clean(
     _FEATURE_CTE + "\nSELECT customer_id, CAST(rank AS INTEGER) AS rank, neighbor_id, similarity FROM nbr"
 )
-BUDGET_CAPS_SQL = with_clean(
-    _FEATURE_CTE
-    + """,
+_CAPS_CTE = """,
 grid AS (SELECT c.customer_id, k.category FROM cust c, (SELECT DISTINCT category FROM clean) k),
 num AS (SELECT n.customer_id, o.category, sum(n.similarity * o.own) AS num FROM nbr n JOIN own30 o ON o.customer_id = n.neighbor_id GROUP BY ALL),
 ws AS (SELECT customer_id, sum(similarity) AS ws FROM nbr GROUP BY ALL),
@@ -112,7 +110,8 @@ x AS (SELECT g.customer_id, g.category, coalesce(o.own, 0) AS own,
         CASE WHEN coalesce(ws.ws, 0) <= 0 THEN coalesce(o.own, 0) ELSE coalesce(num.num, 0) / ws.ws END AS cf,
         least(greatest(coalesce(v.velocity, 0), 0.5), 3.0) AS vel
       FROM grid g LEFT JOIN own30 o USING (customer_id, category) LEFT JOIN vg v USING (customer_id, category)
-      LEFT JOIN num USING (customer_id, category) LEFT JOIN ws USING (customer_id))
-SELECT customer_id, category, cf AS cf_predicted_spend, own AS own_forecast_30d, vel AS spend_velocity,
-  (0.6 * own + 0.4 * cf) * vel * 1.15 AS recommended_budget_cap FROM x"""
-)
+      LEFT JOIN num USING (customer_id, category) LEFT JOIN ws USING (customer_id)),
+caps AS (SELECT customer_id, category, cf AS cf_predicted_spend, own AS own_forecast_30d, vel AS spend_velocity,
+  (0.6 * own + 0.4 * cf) * vel * 1.15 AS recommended_budget_cap FROM x)"""
+
+BUDGET_CAPS_SQL = with_clean(_FEATURE_CTE + _CAPS_CTE + "\nSELECT * FROM caps")
