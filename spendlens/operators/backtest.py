@@ -149,7 +149,11 @@ def configured_fold_months(txns: DataFrame, config: DataFrame) -> DataFrame:
 
 def decay_search(txns: DataFrame, lo: float = 0.02, hi: float = 0.6, step: float = 0.001) -> DataFrame:
     """Per category, the grid decay in [lo, hi] minimising the backtest WAPE (ties: smaller decay)."""
-    tm = fold_training_months(txns)
+    return decay_search_on(fold_training_months(txns), lo, hi, step)
+
+
+def decay_search_on(tm: DataFrame, lo: float = 0.02, hi: float = 0.6, step: float = 0.001) -> DataFrame:
+    """decay_search over precomputed per-(category, fold) training months."""
     n = int(round((hi - lo) / step))
     g = tm.select("*", F.explode(F.sequence(F.lit(0), F.lit(n))).alias("g")).withColumn(
         "decay", F.round(F.lit(lo) + F.col("g") * F.lit(step), 6)

@@ -9,6 +9,7 @@ from spendlens.operators import aggregates as agg
 from spendlens.operators import anomaly as an
 from spendlens.operators import forecast as fc
 from spendlens.operators import health as hl
+from spendlens.operators import iforest as ifo
 from spendlens.operators import peers as pr
 from spendlens.operators import similarity as sim
 from spendlens.plans.common import AS_OF, TARGET_DAYS, WINDOW_DAYS, clean, config, with_clean
@@ -36,6 +37,40 @@ def pace_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return an.pace_anomalies(txns, caps, AS_OF, WINDOW_DAYS, TARGET_DAYS)
 
 
+def _forest_scores(txns: DataFrame) -> DataFrame:
+    """Isolation-forest labels for current-window pairs (history profile, mean replaced by projection)."""
+    train = ifo.profiles(agg.hist_stats(txns, AS_OF, WINDOW_DAYS), agg.spend_trend(txns, AS_OF, WINDOW_DAYS))
+    pace = an.pace_projection(txns, AS_OF, WINDOW_DAYS, TARGET_DAYS)
+    current = pace.join(train, ["customer_id", "category"], "left").select(
+        "customer_id",
+        "category",
+        F.coalesce("projected_spend", "hist_mean").alias("hist_mean"),
+        *[F.coalesce(F.col(f), F.lit(0.0)).alias(f) for f in ifo.FEATURES[1:]],
+    )
+    return ifo.isolation_scores(train, current)
+
+
+def isolation_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per current-window pair: isolation-forest score, outlier label (-1) and the 5% threshold."""
+    return _forest_scores(clean(spark, data_dir))
+
+
+def pace_anomalies_full(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts with the z-score, isolation-forest and pace-overage triggers."""
+    txns = clean(spark, data_dir)
+    caps = sim.budget_caps(txns, config(spark, data_dir))
+    scored = an.z_scores(
+        an.pace_projection(txns, AS_OF, WINDOW_DAYS, TARGET_DAYS), agg.hist_stats(txns, AS_OF, WINDOW_DAYS)
+    )
+    return an.pace_alerts(scored, caps, forest=_forest_scores(txns))
+
+
+def alert_document_full(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alert envelope of the full job (forest trigger included)."""
+    alerts = pace_anomalies_full(spark, data_dir)
+    return an.alert_document(alerts, AS_OF, WINDOW_DAYS, TARGET_DAYS, True)
+
+
 def alerts_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
     return an.alerts_sorted(pace_anomalies(spark, data_dir))
 
