@@ -18,10 +18,15 @@ from spendlens.functions.columns import ESSENTIAL_CATEGORIES, clip, health_grade
 DIMENSIONS = ("stability", "essentials", "volatility", "savings")
 
 
-def customer_months(txns: DataFrame, as_of: dt.date) -> DataFrame:
+def _as_of(as_of: dt.date | str) -> Column:
+    """A fixed date, or the name of a column holding each row's evaluation date."""
+    return F.col(as_of) if isinstance(as_of, str) else F.lit(as_of)
+
+
+def customer_months(txns: DataFrame, as_of: dt.date | str) -> DataFrame:
     """Active monthly totals per customer of rows dated up to as_of."""
     return (
-        txns.where(F.col("txn_date") <= F.lit(as_of))
+        txns.where(F.col("txn_date") <= _as_of(as_of))
         .groupBy("customer_id", month_start(F.col("txn_date")).alias("month"))
         .agg(F.sum("amount").alias("total"))
     )
@@ -49,33 +54,46 @@ def mom_volatility(months: DataFrame) -> DataFrame:
     )
 
 
-def avg_monthly_12m(txns: DataFrame, as_of: dt.date) -> DataFrame:
+def avg_monthly_12m(txns: DataFrame, as_of: dt.date | str) -> DataFrame:
     """Mean active-month spend over as_of - 12 calendar months < date <= as_of."""
-    t = txns.where((F.col("txn_date") > F.add_months(F.lit(as_of), -12)) & (F.col("txn_date") <= F.lit(as_of)))
+    a = _as_of(as_of)
+    t = txns.where((F.col("txn_date") > F.add_months(a, -12)) & (F.col("txn_date") <= a))
     m = t.groupBy("customer_id", month_start(F.col("txn_date")).alias("month")).agg(F.sum("amount").alias("s"))
     return m.groupBy("customer_id").agg(F.avg("s").alias("actual_avg_monthly"))
 
 
-def health_raw(txns: DataFrame, own30: DataFrame, as_of: dt.date, essentials=ESSENTIAL_CATEGORIES) -> DataFrame:
+def health_raw(
+    txns: DataFrame,
+    own30: DataFrame,
+    as_of: dt.date | str,
+    essentials=ESSENTIAL_CATEGORIES,
+    scope: str | None = None,
+) -> DataFrame:
     """Raw stability, essentials balance, volatility and savings per customer with rows up to as_of.
 
     ``own30`` has (customer_id, category, own): each pair's own 30-day forecast.
+    ``as_of`` is a date or the name of a per-row date column; ``scope`` names a
+    column that splits the rows into separate populations (each with its own
+    earliest date), e.g. one per uploaded file.
     """
-    t = txns.where(F.col("txn_date") <= F.lit(as_of))
+    a = _as_of(as_of)
+    t = txns.where(F.col("txn_date") <= a)
     months = customer_months(txns, as_of)
     ess = F.when(F.col("category").isin(*essentials), F.col("amount")).otherwise(F.lit(0.0))
-    tot = t.groupBy("customer_id").agg(F.sum(ess).alias("ess"), F.sum("amount").alias("total_spend"))
-    first = t.agg(F.min("txn_date").alias("d0")).select(
-        F.greatest(F.datediff(F.lit(as_of), "d0") / 30.0, F.lit(1.0)).alias("months_span")
+    span_keys = [scope] if scope else []
+    tot = t.groupBy("customer_id", *span_keys).agg(
+        F.sum(ess).alias("ess"), F.sum("amount").alias("total_spend"), F.max(a).alias("as_of_d")
     )
+    first = t.groupBy(*span_keys).agg(F.min("txn_date").alias("d0"))
     fc = own30.groupBy("customer_id").agg(F.sum("own").alias("fc"))
     j = (
         tot.join(spend_cv(months), "customer_id")
         .join(mom_volatility(months), "customer_id")
         .join(avg_monthly_12m(txns, as_of), "customer_id", "left")
         .join(fc, "customer_id", "left")
-        .crossJoin(F.broadcast(first))
     )
+    j = j.join(first, span_keys) if span_keys else j.crossJoin(F.broadcast(first))
+    j = j.withColumn("months_span", F.greatest(F.datediff("as_of_d", "d0") / 30.0, F.lit(1.0)))
     ratio = F.when(F.col("total_spend") == 0, F.lit(0.0)).otherwise(F.col("ess") / F.col("total_spend"))
     actual = F.coalesce(F.col("actual_avg_monthly"), F.col("total_spend") / F.col("months_span"))
     j = j.withColumn("essentials_ratio", ratio).withColumn("actual", actual)
@@ -86,6 +104,7 @@ def health_raw(txns: DataFrame, own30: DataFrame, as_of: dt.date, essentials=ESS
     j = j.withColumn("savings_gap", gap)
     return j.select(
         "customer_id",
+        *span_keys,
         (1 / (1 + F.col("spend_cv"))).alias("raw_stability"),
         F.greatest(F.lit(0.0), 1 - 2 * F.abs(F.col("essentials_ratio") - 0.5)).alias("raw_essentials"),
         (1 / (1 + F.col("mom_volatility"))).alias("raw_volatility"),

@@ -53,6 +53,10 @@ def cf_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     return sim.cf_neighbors(clean(spark, data_dir), config(spark, data_dir))
 
 
+def cf_neighbors_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sim.cf_neighbors_approx(clean(spark, data_dir), config(spark, data_dir))
+
+
 def budget_caps(spark: SparkSession, data_dir: str) -> DataFrame:
     return sim.budget_caps(clean(spark, data_dir), config(spark, data_dir))
 
