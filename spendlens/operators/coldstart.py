@@ -131,3 +131,63 @@ def category_percentile_coldstart(txns: DataFrame, uploads: DataFrame) -> DataFr
     """Percentile of each upload customer's category total against the ledger's category totals."""
     q = uploads.groupBy("upload_id", "customer_id", "category").agg(F.sum("amount").alias("total_spend"))
     return pr.percentile_against(q, agg.category_totals(txns), ["upload_id", "customer_id"])
+
+
+def upload_alerts(uploads: DataFrame, caps: DataFrame, target_days: int = 30) -> DataFrame:
+    """Pace alerts per upload: as_of = the upload's latest date, window = min(30, span + 1) days.
+
+    ``caps`` is the cold-start cap table (upload_id, customer_id, category, ...).
+    """
+    from spendlens.operators import anomaly as an
+
+    ku = keyed(uploads)
+    spans = ku.groupBy("upload_id").agg(F.max("txn_date").alias("as_of"), F.min("txn_date").alias("d0"))
+    spans = spans.withColumn(
+        "window_days", F.least(F.lit(30), F.greatest(F.datediff("as_of", "d0") + 1, F.lit(1)))
+    ).withColumn("start", F.date_sub("as_of", F.col("window_days") - 1))
+    rows = ku.join(spans, "upload_id")
+    hist_m = (
+        rows.where(F.col("txn_date") < F.col("start"))
+        .groupBy(*agg.PAIR, F.trunc("txn_date", "MM").alias("month"))
+        .agg(F.sum("amount").alias("s"))
+    )
+    hist = hist_m.groupBy(*agg.PAIR).agg(
+        F.avg("s").alias("hist_mean"), F.stddev_samp("s").alias("sd"), F.count(F.lit(1)).alias("n")
+    ).select(
+        *agg.PAIR, "hist_mean", F.when(F.col("n") == 1, F.col("hist_mean") * 0.3).otherwise(F.col("sd")).alias("hist_std")
+    )
+    pace = (
+        rows.where(F.col("txn_date").between(F.col("start"), F.col("as_of")))
+        .groupBy(*agg.PAIR, "window_days")
+        .agg(F.sum("amount").alias("window_spend"))
+        .select(
+            *agg.PAIR,
+            "window_spend",
+            F.round(F.col("window_spend") * target_days / F.col("window_days"), 2).alias("projected_spend"),
+        )
+    )
+    kcaps = caps.select(
+        F.concat_ws(SEP, F.col("upload_id").cast("string"), F.col("customer_id")).alias("customer_id"),
+        "category",
+        "recommended_budget_cap",
+    )
+    alerts = an.pace_alerts(an.z_scores(pace, hist), kcaps)
+    return split_key(alerts.select(*an.ALERT_COLUMNS))
+
+
+def upload_forecasts(uploads: DataFrame, config: DataFrame, seasonal: DataFrame | None = None) -> DataFrame:
+    """Configured-model forecasts per upload customer (category artifacts from the upload's own rows)."""
+    ku = keyed(uploads)
+    # Category-level inputs (category EWMA, spend share) must come from each
+    # upload alone, so the category is keyed by upload too; configuration rows
+    # are repeated per upload (configuration x uploads, both small).
+    kc = ku.withColumn("category", F.concat_ws(SEP, F.col("upload_id").cast("string"), "category"))
+    kcfg = (
+        ku.select("upload_id")
+        .distinct()
+        .crossJoin(config)
+        .withColumn("category", F.concat_ws(SEP, F.col("upload_id").cast("string"), "category"))
+        .drop("upload_id")
+    )
+    out = split_key(fc.serve_forecast(kc.drop("upload_id"), kcfg, seasonal))
+    return out.withColumn("category", F.substring_index("category", SEP, -1))
