@@ -257,9 +257,7 @@ def rolling_sums(days: DataFrame, as_of: dt.date, spans=(7, 30, 365), amount_col
 
 def winsorize_by_category(txns: DataFrame, caps: DataFrame) -> DataFrame:
     """Cap each amount at its category's amount_cap (exact category match); flag capped rows."""
-    from spendlens.runtime import broadcast_if_small
-
-    c = broadcast_if_small(caps.select("category", "amount_cap"))
+    c = caps.select("category", "amount_cap")
     j = txns.join(c, "category", "left")
     capped = F.coalesce(F.col("amount") > F.col("amount_cap"), F.lit(False))
     return j.select(

@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.operators.aggregates import category_day
-from spendlens.runtime import broadcast_if_small
 
 N_FOLDS = 10
 HOLDOUT_DAYS = 30
@@ -134,7 +133,7 @@ def backtest_wape(txns: DataFrame, config: DataFrame) -> DataFrame:
 def configured_fold_months(txns: DataFrame, config: DataFrame) -> DataFrame:
     """fold_training_months for every configured category and fold (empty training when absent)."""
     f = folds(txns)
-    cfg = broadcast_if_small(config.select("category", "decay"))
+    cfg = config.select("category", "decay")
     tm = fold_training_months(txns, f)
     grid = cfg.crossJoin(F.broadcast(f.select("fold")))
     return grid.join(tm, ["category", "fold"], "left").select(

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from spendlens.functions.columns import Z_80, clip, month_index
 from spendlens.operators.aggregates import PAIR, category_day, monthly_spend, pair_day
-from spendlens.runtime import broadcast_if_small
 
 HORIZONS = (7, 30, 365)
 
@@ -80,7 +79,7 @@ def spend_share(txns: DataFrame) -> DataFrame:
 
 def category_ewma(txns: DataFrame, config: DataFrame, horizons=HORIZONS) -> DataFrame:
     """Per configured category and horizon: EWMA at decay and decay/2 (x h/30) and category total."""
-    cfg = broadcast_if_small(config.select("category", "decay"))
+    cfg = config.select("category", "decay")
     cm = (
         category_day(txns)
         .groupBy("category", F.trunc("txn_date", "MM").alias("month"))
@@ -112,7 +111,7 @@ def pair_features(txns: DataFrame, config: DataFrame) -> DataFrame:
     Output columns: customer_id, category, own_ewma, velocity, n_txn, pair_total
     plus the configuration columns.
     """
-    cfg = broadcast_if_small(config)
+    cfg = config
     days = pair_day(txns)
     w = Window.partitionBy(*PAIR)
     stats = (

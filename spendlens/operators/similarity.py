@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from spendlens.functions.columns import clip
 from spendlens.operators import aggregates as agg
 from spendlens.operators import forecast as fc
-from spendlens.runtime import broadcast_if_small
 
 FEATURES = ("forecast", "avg_txn", "n_txn", "max30d", "velocity")
 TOP_K = 10
@@ -78,8 +77,7 @@ def _range(minmax: DataFrame) -> DataFrame:
 
 def cf_normalized(features: DataFrame, customers: DataFrame, minmax: DataFrame) -> DataFrame:
     """Dense (customer, category, feature) values scaled by the population min/max (no clipping)."""
-    cells = broadcast_if_small(_range(minmax))
-    grid = customers.select("customer_id").crossJoin(cells)
+    grid = customers.select("customer_id").crossJoin(_range(minmax))
     j = grid.join(features, ["customer_id", "category", "feature"], "left")
     v = (F.coalesce("value", F.lit(0.0)) - F.col("min_value")) / F.col("span")
     return j.select("customer_id", "category", "feature", v.alias("value"))
@@ -97,7 +95,6 @@ def customer_vectors(features: DataFrame, customers: DataFrame, cells: DataFrame
     Built from present cells only: an absent cell's value is (0 - min) / span,
     filled in from a one-row array of cell bounds.
     """
-    cells = broadcast_if_small(cells)
     bounds = cells.agg(
         F.array_sort(F.collect_list(F.struct("idx", "min_value", "span"))).alias("cells")
     ).select(
@@ -160,6 +157,8 @@ def blocked_top_k(
     exclude_self: bool = True,
     block_rows: int = BLOCK_ROWS,
     extra_keys: list[str] | None = None,
+    n_left: int | None = None,
+    n_right: int | None = None,
 ) -> DataFrame:
     """Exact top-k cosine neighbours of every left vector among the right vectors.
 
@@ -169,8 +168,8 @@ def blocked_top_k(
     blocks of ``block_rows`` vectors.
     """
     extra = extra_keys or []
-    n_left = left.count()
-    n_right = right.count()
+    n_left = left.count() if n_left is None else n_left
+    n_right = right.count() if n_right is None else n_right
     bl = max(1, math.ceil(n_left / block_rows))
     br = max(1, math.ceil(n_right / block_rows))
     lk = F.pmod(F.xxhash64("customer_id", *extra), F.lit(bl)).cast("int")
@@ -233,9 +232,10 @@ def cf_neighbors(txns: DataFrame, config: DataFrame, k: int = TOP_K) -> DataFram
     """For every customer, the k most similar other customers (exact)."""
     feats = cf_features(txns, config)
     customers = txns.select("customer_id").distinct()
+    n = customers.count()
     mm = feature_minmax(feats, customers)
     vecs = customer_vectors(feats, customers, cell_index(mm))
-    return blocked_top_k(vecs, vecs, k, exclude_self=True)
+    return blocked_top_k(vecs, vecs, k, exclude_self=True, n_left=n, n_right=n)
 
 
 def budget_caps_from(
@@ -275,8 +275,7 @@ def budget_caps(txns: DataFrame, config: DataFrame, neighbors: DataFrame | None
     """Every ledger customer x every ledger category: own, cf, velocity and recommended cap."""
     nb = neighbors if neighbors is not None else cf_neighbors(txns, config)
     customers = txns.select("customer_id").distinct()
-    cats = broadcast_if_small(txns.select("category").distinct())
-    grid = customers.crossJoin(cats)
+    grid = customers.crossJoin(txns.select("category").distinct())
     own = fc.own_forecast_30d(txns, config)
     vel = fc.velocity_global_asof(txns).select(*agg.PAIR, "velocity")
     return budget_caps_from(grid, own, vel, nb, own, ["customer_id"])

@@ -1,4 +1,13 @@
-"""Session-level helpers: shared work folders, checked broadcasts, lineage cuts."""
+"""Session-level helpers: shared work folders and lineage cuts.
+
+Broadcast policy: explicit ``broadcast`` hints are placed only on frames whose
+size is bounded by construction (one-row aggregates, the ten folds, the 20
+score bins, at most 1001 distinct rounded scores).  Every other join side is
+left to Spark's own size check: the planner broadcasts a side whose estimated
+size is below ``spark.sql.autoBroadcastJoinThreshold`` and adaptive query
+execution re-plans a sort-merge join as a broadcast join once a finished
+shuffle stage proves a side small; beyond the threshold the shuffle join stays.
+"""
 
 from __future__ import annotations
 
@@ -6,10 +15,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Largest row count a side may have to be broadcast by the checked helpers.
-BROADCAST_MAX_ROWS = 200_000
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -34,16 +39,6 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/spendlens/{name}/{uuid.uuid4().hex}"
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` only when a count proves it has at most ``max_rows`` rows.
-
-    The count runs on the (usually tiny, aggregated) side only.  Beyond the
-    bound the frame is returned unhinted so the planner picks a shuffle join.
-    """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` into the shared checkpoint folder (reliable, survives executor loss)."""
     shared_dir(df.sparkSession)
