@@ -18,6 +18,27 @@ from spendlens.functions.columns import ESSENTIAL_CATEGORIES, day_index, month_i
 PAIR = ["customer_id", "category"]
 
 
+def dated_between(df: DataFrame, lo: dt.date | None = None, hi: dt.date | None = None) -> DataFrame:
+    """Rows with lo <= txn_date <= hi (either bound optional).
+
+    When the frame still carries the source timestamp (txn_ts) the bounds are
+    also stated on it, so they reach the Parquet scan as pushed filters (and
+    prune date partitions of a partitioned ledger).
+    """
+    cond = F.lit(True)
+    if lo is not None:
+        cond = cond & (F.col("txn_date") >= F.lit(lo))
+    if hi is not None:
+        cond = cond & (F.col("txn_date") <= F.lit(hi))
+    if "txn_ts" in df.columns:
+        if lo is not None:
+            cond = cond & (F.col("txn_ts") >= F.lit(dt.datetime.combine(lo, dt.time())).cast("timestamp_ntz"))
+        if hi is not None:
+            nxt = dt.datetime.combine(hi + dt.timedelta(days=1), dt.time())
+            cond = cond & (F.col("txn_ts") < F.lit(nxt).cast("timestamp_ntz"))
+    return df.where(cond)
+
+
 def pair_day(txns: DataFrame) -> DataFrame:
     """(customer_id, category, txn_date) -> amount, n_txn."""
     return txns.groupBy(*PAIR, "txn_date").agg(
@@ -84,7 +105,7 @@ def baseline_summary(txns: DataFrame) -> DataFrame:
 def history_months(txns: DataFrame, as_of: dt.date, window_days: int) -> DataFrame:
     """Active monthly sums of rows dated before the current window [as_of - (w-1), as_of]."""
     start = as_of - dt.timedelta(days=window_days - 1)
-    return monthly_spend(txns.where(F.col("txn_date") < F.lit(start)))
+    return monthly_spend(dated_between(txns, hi=start - dt.timedelta(days=1)))
 
 
 def hist_stats(txns: DataFrame, as_of: dt.date, window_days: int) -> DataFrame:
@@ -223,7 +244,7 @@ def trailing_window(txns: DataFrame, n_days: int) -> DataFrame:
 
 def essentials_spend(txns: DataFrame, as_of: dt.date, essentials=ESSENTIAL_CATEGORIES) -> DataFrame:
     """Per customer, essential-category spend, total spend and their ratio (rows up to as_of)."""
-    t = txns.where(F.col("txn_date") <= F.lit(as_of))
+    t = dated_between(txns, hi=as_of)
     ess = F.when(F.col("category").isin(*essentials), F.col("amount")).otherwise(F.lit(0.0))
     return (
         t.groupBy("customer_id")

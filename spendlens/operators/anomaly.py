@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlens.functions.columns import fixed, sentence_case
-from spendlens.operators.aggregates import PAIR, hist_stats
+from spendlens.operators.aggregates import PAIR, dated_between, hist_stats
 
 Z_THRESHOLD = 2.5
 OVERAGE_THRESHOLD = 25.0
@@ -24,7 +24,7 @@ SEVERITY_RANK = {"high": 0, "medium": 1, "low": 2}
 def pace_projection(txns: DataFrame, as_of: dt.date, window_days: int, target_days: int) -> DataFrame:
     """Spend in [as_of - (window - 1), as_of] per pair and its projection to the target period."""
     start = as_of - dt.timedelta(days=window_days - 1)
-    cur = txns.where(F.col("txn_date").between(F.lit(start), F.lit(as_of)))
+    cur = dated_between(txns, start, as_of)
     return cur.groupBy(*PAIR).agg(F.sum("amount").alias("window_spend")).withColumn(
         "projected_spend", F.round(F.col("window_spend") * target_days / window_days, 2)
     )

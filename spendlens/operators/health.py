@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlens.functions.columns import ESSENTIAL_CATEGORIES, clip, health_grade, health_label, month_start
+from spendlens.operators.aggregates import dated_between
 
 DIMENSIONS = ("stability", "essentials", "volatility", "savings")
 
@@ -23,10 +24,16 @@ def _as_of(as_of: dt.date | str) -> Column:
     return F.col(as_of) if isinstance(as_of, str) else F.lit(as_of)
 
 
+def _upto(txns: DataFrame, as_of: dt.date | str) -> DataFrame:
+    if isinstance(as_of, str):
+        return txns.where(F.col("txn_date") <= F.col(as_of))
+    return dated_between(txns, hi=as_of)
+
+
 def customer_months(txns: DataFrame, as_of: dt.date | str) -> DataFrame:
     """Active monthly totals per customer of rows dated up to as_of."""
     return (
-        txns.where(F.col("txn_date") <= _as_of(as_of))
+        _upto(txns, as_of)
         .groupBy("customer_id", month_start(F.col("txn_date")).alias("month"))
         .agg(F.sum("amount").alias("total"))
     )
@@ -57,7 +64,7 @@ def mom_volatility(months: DataFrame) -> DataFrame:
 def avg_monthly_12m(txns: DataFrame, as_of: dt.date | str) -> DataFrame:
     """Mean active-month spend over as_of - 12 calendar months < date <= as_of."""
     a = _as_of(as_of)
-    t = txns.where((F.col("txn_date") > F.add_months(a, -12)) & (F.col("txn_date") <= a))
+    t = _upto(txns, as_of).where(F.col("txn_date") > F.add_months(a, -12))
     m = t.groupBy("customer_id", month_start(F.col("txn_date")).alias("month")).agg(F.sum("amount").alias("s"))
     return m.groupBy("customer_id").agg(F.avg("s").alias("actual_avg_monthly"))
 
@@ -77,7 +84,7 @@ def health_raw(
     earliest date), e.g. one per uploaded file.
     """
     a = _as_of(as_of)
-    t = txns.where(F.col("txn_date") <= a)
+    t = _upto(txns, as_of)
     months = customer_months(txns, as_of)
     ess = F.when(F.col("category").isin(*essentials), F.col("amount")).otherwise(F.lit(0.0))
     span_keys = [scope] if scope else []

@@ -51,10 +51,30 @@ def _with_reason(raw: DataFrame) -> DataFrame:
 
 
 def clean_ledger(raw: DataFrame) -> DataFrame:
-    """Canonical rows of the ledger that pass every check (same multiplicity)."""
+    """Canonical rows of the ledger that pass every check (same multiplicity).
+
+    The checks are written as a plain conjunction on the source columns so the
+    null and sign tests reach the Parquet reader as pushed filters.
+    """
+    amount = F.col("total_spent").cast("double")
+    keep = (
+        F.col("customer_id").isNotNull()
+        & F.col("category").isNotNull()
+        & F.col("total_spent").isNotNull()
+        & F.col("transaction_date").isNotNull()
+        & (F.col("total_spent") > 0)
+        & ~F.isnan(amount)
+        & (F.trim(F.col("customer_id")) != "")
+        & (F.trim(F.col("category")) != "")
+    )
     return (
-        _with_reason(raw)
-        .where(F.col("drop_reason").isNull())
+        raw.where(keep)
+        .select(
+            _trimmed("customer_id").alias("customer_id"),
+            _trimmed("category").alias("category"),
+            amount.alias("amount"),
+            F.col("transaction_date").cast("timestamp_ntz").alias("txn_ts"),
+        )
         .select(
             "customer_id",
             "category",
