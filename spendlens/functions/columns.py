@@ -12,6 +12,23 @@ ESSENTIAL_CATEGORIES = ("Groceries", "Housing and Utilities", "Medical/Dental")
 Z_80 = 1.2815515655446004
 
 
+# Money is summed exactly as decimal and returned as double, so totals do not
+# depend on the order in which tasks add them up (equal totals stay equal).
+MONEY = "decimal(28,8)"
+
+
+def money_sum(c: Column | str) -> Column:
+    """Exact sum of an amount column (decimal arithmetic), as double."""
+    col = F.col(c) if isinstance(c, str) else c
+    return F.sum(col.try_cast(MONEY)).cast("double")
+
+
+def money_window_sum(c: Column | str, w) -> Column:
+    """Exact windowed sum of an amount column, as double."""
+    col = F.col(c) if isinstance(c, str) else c
+    return F.sum(col.try_cast(MONEY)).over(w).cast("double")
+
+
 def month_start(date: Column) -> Column:
     return F.trunc(date, "MM")
 

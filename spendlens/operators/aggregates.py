@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendlens.functions.columns import ESSENTIAL_CATEGORIES, day_index, month_index, month_start
+from spendlens.functions.columns import ESSENTIAL_CATEGORIES, day_index, month_index, month_start, money_sum, money_window_sum
 
 PAIR = ["customer_id", "category"]
 
@@ -39,29 +39,43 @@ def dated_between(df: DataFrame, lo: dt.date | None = None, hi: dt.date | None =
     return df.where(cond)
 
 
+def txn_count(df: DataFrame) -> F.Column:
+    """Transactions behind the rows: sum of n_txn on day-grain input, else one per row."""
+    return F.sum("n_txn") if "n_txn" in df.columns else F.count(F.lit(1))
+
+
 def pair_day(txns: DataFrame) -> DataFrame:
-    """(customer_id, category, txn_date) -> amount, n_txn."""
-    return txns.groupBy(*PAIR, "txn_date").agg(
-        F.sum("amount").alias("amount"), F.count(F.lit(1)).alias("n_txn")
-    )
+    """(customer_id, category, txn_date) -> amount, n_txn.
+
+    Input that already carries n_txn is taken to be at this grain and is
+    passed through, so operators accept the clean rows or the day grain alike.
+    """
+    if "n_txn" in txns.columns:
+        return txns.select(*PAIR, "txn_date", "amount", "n_txn")
+    return txns.groupBy(*PAIR, "txn_date").agg(money_sum("amount").alias("amount"), F.count(F.lit(1)).alias("n_txn"))
 
 
 def category_day(txns: DataFrame) -> DataFrame:
     """(category, txn_date) -> amount, n_txn."""
-    return txns.groupBy("category", "txn_date").agg(
-        F.sum("amount").alias("amount"), F.count(F.lit(1)).alias("n_txn")
+    return txns.groupBy("category", "txn_date").agg(money_sum("amount").alias("amount"), txn_count(txns).alias("n_txn"))
+
+
+def months_from_days(days: DataFrame, keys: list[str] = PAIR) -> DataFrame:
+    """Active monthly sums from per-day sums (same result as monthly_spend on the rows)."""
+    return days.groupBy(*keys, month_start(F.col("txn_date")).alias("month")).agg(
+        money_sum("amount").alias("monthly_spend"), F.sum("n_txn").alias("n_txn")
     )
 
 
 def monthly_spend(txns: DataFrame) -> DataFrame:
     """Spend per pair and calendar month, active months only."""
     return txns.groupBy(*PAIR, month_start(F.col("txn_date")).alias("month")).agg(
-        F.sum("amount").alias("monthly_spend"), F.count(F.lit(1)).alias("n_txn")
+        money_sum("amount").alias("monthly_spend"), txn_count(txns).alias("n_txn")
     )
 
 
 def category_totals(txns: DataFrame) -> DataFrame:
-    return txns.groupBy(*PAIR).agg(F.sum("amount").alias("total_spend"))
+    return txns.groupBy(*PAIR).agg(money_sum("amount").alias("total_spend"))
 
 
 def max_30d_spend(days: DataFrame, keys: list[str] = PAIR) -> DataFrame:
@@ -73,7 +87,7 @@ def max_30d_spend(days: DataFrame, keys: list[str] = PAIR) -> DataFrame:
     w = Window.partitionBy(*keys).orderBy("day_no").rangeBetween(-29, 0)
     return (
         days.withColumn("day_no", day_index(F.col("txn_date")))
-        .withColumn("roll30", F.sum("amount").over(w))
+        .withColumn("roll30", money_window_sum("amount", w))
         .groupBy(*keys)
         .agg(F.max("roll30").alias("max_30d_spend"))
     )
@@ -85,10 +99,10 @@ def baseline_summary(txns: DataFrame) -> DataFrame:
     return (
         pair_day(txns)
         .withColumn("day_no", day_index(F.col("txn_date")))
-        .withColumn("roll30", F.sum("amount").over(w))
+        .withColumn("roll30", money_window_sum("amount", w))
         .groupBy(*PAIR)
         .agg(
-            F.sum("amount").alias("total_spend"),
+            money_sum("amount").alias("total_spend"),
             F.sum("n_txn").alias("num_transactions"),
             F.max("roll30").alias("max_30d_spend"),
         )
@@ -148,7 +162,7 @@ def spend_trend(txns: DataFrame, as_of: dt.date, window_days: int) -> DataFrame:
 
 
 def pair_profile(txns: DataFrame) -> DataFrame:
-    """Per pair: count, mean and sample std of amounts; annual count = n / 2."""
+    """Per pair: count, mean and sample std of amounts; annual count = n / 2 (needs row-level input)."""
     out = txns.groupBy(*PAIR).agg(
         F.count(F.lit(1)).alias("n_txn"),
         F.avg("amount").alias("mean_amount"),
@@ -166,16 +180,16 @@ def pair_profile(txns: DataFrame) -> DataFrame:
 def spend_summary(baseline: DataFrame) -> DataFrame:
     """Per customer from baseline_summary: total, unweighted mean of category averages, weighted mean, count."""
     return baseline.groupBy("customer_id").agg(
-        F.sum("total_spend").alias("total_spend"),
+        money_sum("total_spend").alias("total_spend"),
         F.avg("avg_per_transaction").alias("avg_per_transaction"),
-        (F.sum("total_spend") / F.sum("num_transactions")).alias("weighted_avg"),
+        (money_sum("total_spend") / F.sum("num_transactions")).alias("weighted_avg"),
         F.sum("num_transactions").alias("num_transactions"),
     )
 
 
 def portfolio_cv(txns: DataFrame) -> DataFrame:
     """Coefficient of variation of all-customer monthly totals (active months)."""
-    months = txns.groupBy(month_start(F.col("txn_date")).alias("month")).agg(F.sum("amount").alias("total"))
+    months = txns.groupBy(month_start(F.col("txn_date")).alias("month")).agg(money_sum("amount").alias("total"))
     return months.agg(
         F.count(F.lit(1)).alias("n_months"),
         F.avg("total").alias("mean_monthly"),
@@ -200,22 +214,22 @@ def date_span(txns: DataFrame) -> DataFrame:
 
 def counts_by_year(txns: DataFrame) -> DataFrame:
     return txns.groupBy(F.year("txn_date").alias("year")).agg(
-        F.count(F.lit(1)).alias("n_txn"),
-        F.sum("amount").alias("total_spend"),
+        txn_count(txns).alias("n_txn"),
+        money_sum("amount").alias("total_spend"),
         F.countDistinct("customer_id").alias("n_customers"),
     )
 
 
 def counts_by_category(txns: DataFrame) -> DataFrame:
     return txns.groupBy("category").agg(
-        F.count(F.lit(1)).alias("n_txn"),
-        F.sum("amount").alias("total_spend"),
+        txn_count(txns).alias("n_txn"),
+        money_sum("amount").alias("total_spend"),
         F.countDistinct("customer_id").alias("n_customers"),
     )
 
 
 def distinct_customers(txns: DataFrame) -> DataFrame:
-    return txns.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n_transactions"))
+    return txns.groupBy("customer_id").agg(txn_count(txns).alias("n_transactions"))
 
 
 def distinct_categories(txns: DataFrame) -> DataFrame:
@@ -248,7 +262,7 @@ def essentials_spend(txns: DataFrame, as_of: dt.date, essentials=ESSENTIAL_CATEG
     ess = F.when(F.col("category").isin(*essentials), F.col("amount")).otherwise(F.lit(0.0))
     return (
         t.groupBy("customer_id")
-        .agg(F.sum(ess).alias("essentials_spend"), F.sum("amount").alias("total_spend"))
+        .agg(money_sum(ess).alias("essentials_spend"), money_sum("amount").alias("total_spend"))
         .withColumn("essentials_ratio", F.col("essentials_spend") / F.col("total_spend"))
     )
 
@@ -266,7 +280,7 @@ def top_categories(totals: DataFrame, k: int = 3) -> DataFrame:
 def rolling_sums(days: DataFrame, as_of: dt.date, spans=(7, 30, 365), amount_col: str = "amount") -> DataFrame:
     """Per pair, spend dated on or after as_of - (N - 1) for each N (no upper bound)."""
     aggs = [
-        F.sum(
+        money_sum(
             F.when(F.col("txn_date") >= F.lit(as_of - dt.timedelta(days=n - 1)), F.col(amount_col)).otherwise(
                 F.lit(0.0)
             )

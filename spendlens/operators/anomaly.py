@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendlens.functions.columns import fixed, sentence_case
+from spendlens.functions.columns import fixed, sentence_case, money_sum
 from spendlens.operators.aggregates import PAIR, dated_between, hist_stats
 
 Z_THRESHOLD = 2.5
@@ -25,7 +25,7 @@ def pace_projection(txns: DataFrame, as_of: dt.date, window_days: int, target_da
     """Spend in [as_of - (window - 1), as_of] per pair and its projection to the target period."""
     start = as_of - dt.timedelta(days=window_days - 1)
     cur = dated_between(txns, start, as_of)
-    return cur.groupBy(*PAIR).agg(F.sum("amount").alias("window_spend")).withColumn(
+    return cur.groupBy(*PAIR).agg(money_sum("amount").alias("window_spend")).withColumn(
         "projected_spend", F.round(F.col("window_spend") * target_days / window_days, 2)
     )
 

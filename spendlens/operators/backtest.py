@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendlens.functions.columns import money_sum
 from spendlens.operators.aggregates import category_day
 
 N_FOLDS = 10
@@ -57,7 +58,7 @@ def fold_actuals(txns: DataFrame, fold_df: DataFrame | None = None) -> DataFrame
     in_hold = F.col("txn_date").between(F.col("actual_start"), F.col("actual_end"))
     return cd.groupBy("category", "fold").agg(
         F.sum(F.when(in_train, F.col("n_txn")).otherwise(F.lit(0))).cast("long").alias("train_txns"),
-        F.sum(F.when(in_hold, F.col("amount")).otherwise(F.lit(0.0))).alias("actual"),
+        money_sum(F.when(in_hold, F.col("amount")).otherwise(F.lit(0.0))).alias("actual"),
     )
 
 
@@ -72,7 +73,7 @@ def fold_training_months(txns: DataFrame, fold_df: DataFrame | None = None) -> D
     months = (
         cd.where(F.col("txn_date") <= F.col("cutoff"))
         .groupBy("category", "fold", mi.alias("mi"))
-        .agg(F.sum("amount").alias("x"))
+        .agg(money_sum("amount").alias("x"))
         .groupBy("category", "fold")
         .agg(F.max("mi").alias("mx"), F.collect_list(F.struct("mi", "x")).alias("ms"))
         .select(

@@ -12,11 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendlens.functions.columns import money_sum
 from spendlens.operators import aggregates as agg
 from spendlens.operators import forecast as fc
 from spendlens.operators import health as hl
 from spendlens.operators import peers as pr
 from spendlens.operators import similarity as sim
+from spendlens.runtime import cut_lineage
 
 SEP = "\u001f"
 
@@ -79,13 +81,13 @@ def coldstart_neighbors(txns: DataFrame, uploads: DataFrame, config: DataFrame,
     """For each upload customer, the k most similar reference customers (no self-exclusion)."""
     ku = keyed(uploads)
     pool_feats = sim.cf_features(txns, config)
-    pool_customers = txns.select("customer_id").distinct()
+    pool_customers = sim.customers_of(txns)
     cells = _cells(pool_feats, pool_customers, ku.select("category").distinct())
-    pool_vecs = sim.customer_vectors(pool_feats, pool_customers, cells)
+    cells = cut_lineage(cells)
+    pool_vecs = cut_lineage(sim.customer_vectors(pool_feats, pool_customers, cells))
     up_feats = upload_features(ku, config)
-    up_vecs = sim.customer_vectors(up_feats, ku.select("customer_id").distinct(), cells)
-    nb = sim.blocked_top_k(up_vecs, pool_vecs, k, exclude_self=False)
-    return nb
+    up_vecs = cut_lineage(sim.customer_vectors(up_feats, ku.select("customer_id").distinct(), cells))
+    return sim.blocked_top_k(up_vecs, pool_vecs, k, exclude_self=False)
 
 
 def neighbors_coldstart(txns: DataFrame, uploads: DataFrame, config: DataFrame) -> DataFrame:
@@ -97,12 +99,12 @@ def neighbors_coldstart(txns: DataFrame, uploads: DataFrame, config: DataFrame)
 def budget_caps_coldstart(txns: DataFrame, uploads: DataFrame, config: DataFrame) -> DataFrame:
     """Caps per upload customer over the union of the upload's and the ledger's categories."""
     ku = keyed(uploads)
-    nb = coldstart_neighbors(txns, uploads, config)
+    nb = cut_lineage(coldstart_neighbors(txns, uploads, config))
     customers = ku.select("upload_id", "customer_id").distinct()
     ups = ku.select("upload_id").distinct()
     cats = (
         ku.select("upload_id", "category")
-        .unionByName(ups.crossJoin(txns.select("category").distinct()))
+        .unionByName(ups.crossJoin(sim.categories_of(txns)))
         .distinct()
     )
     grid = customers.join(cats, "upload_id").drop("upload_id")
@@ -129,7 +131,7 @@ def health_scores_coldstart(txns: DataFrame, uploads: DataFrame, config: DataFra
 
 def category_percentile_coldstart(txns: DataFrame, uploads: DataFrame) -> DataFrame:
     """Percentile of each upload customer's category total against the ledger's category totals."""
-    q = uploads.groupBy("upload_id", "customer_id", "category").agg(F.sum("amount").alias("total_spend"))
+    q = uploads.groupBy("upload_id", "customer_id", "category").agg(money_sum("amount").alias("total_spend"))
     return pr.percentile_against(q, agg.category_totals(txns), ["upload_id", "customer_id"])
 
 
@@ -149,7 +151,7 @@ def upload_alerts(uploads: DataFrame, caps: DataFrame, target_days: int = 30) ->
     hist_m = (
         rows.where(F.col("txn_date") < F.col("start"))
         .groupBy(*agg.PAIR, F.trunc("txn_date", "MM").alias("month"))
-        .agg(F.sum("amount").alias("s"))
+        .agg(money_sum("amount").alias("s"))
     )
     hist = hist_m.groupBy(*agg.PAIR).agg(
         F.avg("s").alias("hist_mean"), F.stddev_samp("s").alias("sd"), F.count(F.lit(1)).alias("n")
@@ -159,7 +161,7 @@ def upload_alerts(uploads: DataFrame, caps: DataFrame, target_days: int = 30) ->
     pace = (
         rows.where(F.col("txn_date").between(F.col("start"), F.col("as_of")))
         .groupBy(*agg.PAIR, "window_days")
-        .agg(F.sum("amount").alias("window_spend"))
+        .agg(money_sum("amount").alias("window_spend"))
         .select(
             *agg.PAIR,
             "window_spend",

@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendlens.functions.columns import Z_80, clip, month_index
-from spendlens.operators.aggregates import PAIR, category_day, monthly_spend, pair_day
+from spendlens.functions.columns import Z_80, clip, month_index, money_sum
+from spendlens.operators.aggregates import PAIR, monthly_spend, months_from_days, pair_day
 
 HORIZONS = (7, 30, 365)
 
@@ -45,8 +45,8 @@ def ewma_forecast(txns: DataFrame, decay: float = 0.1, horizons=HORIZONS) -> Dat
 def velocity_from_days(days: DataFrame, keys: list[str], as_of: Column) -> DataFrame:
     """recent = spend with 0 <= as_of - date <= 89; prior = 365..454; velocity clipped to [0.5, 2]."""
     age = F.datediff(as_of, F.col("txn_date"))
-    recent = F.sum(F.when(age.between(0, 89), F.col("amount")).otherwise(F.lit(0.0)))
-    prior = F.sum(F.when(age.between(365, 454), F.col("amount")).otherwise(F.lit(0.0)))
+    recent = money_sum(F.when(age.between(0, 89), F.col("amount")).otherwise(F.lit(0.0)))
+    prior = money_sum(F.when(age.between(365, 454), F.col("amount")).otherwise(F.lit(0.0)))
     return days.groupBy(*keys).agg(recent.alias("recent"), prior.alias("prior")).withColumn(
         "velocity",
         F.when(F.col("prior") <= 0, F.lit(1.0)).otherwise(clip(F.col("recent") / F.col("prior"), 0.5, 2.0)),
@@ -63,15 +63,15 @@ def velocity_pair_asof(txns: DataFrame) -> DataFrame:
 def velocity_global_asof(txns: DataFrame) -> DataFrame:
     """Velocity per pair with as_of = the latest date of the whole ledger."""
     days = pair_day(txns)
-    mx = txns.agg(F.max("txn_date").alias("as_of"))
+    mx = days.agg(F.max("txn_date").alias("as_of"))
     v = velocity_from_days(days.crossJoin(F.broadcast(mx)), PAIR, F.col("as_of"))
     return v.select(*PAIR, "recent", "prior", "velocity")
 
 
 def spend_share(txns: DataFrame) -> DataFrame:
     """Pair total over category total."""
-    pt = txns.groupBy(*PAIR).agg(F.sum("amount").alias("pair_total"))
-    ct = pt.groupBy("category").agg(F.sum("pair_total").alias("category_total"))
+    pt = txns.groupBy(*PAIR).agg(money_sum("amount").alias("pair_total"))
+    ct = pt.groupBy("category").agg(money_sum("pair_total").alias("category_total"))
     return pt.join(ct, "category").select(
         *PAIR, "pair_total", "category_total", (F.col("pair_total") / F.col("category_total")).alias("share")
     )
@@ -80,15 +80,10 @@ def spend_share(txns: DataFrame) -> DataFrame:
 def category_ewma(txns: DataFrame, config: DataFrame, horizons=HORIZONS) -> DataFrame:
     """Per configured category and horizon: EWMA at decay and decay/2 (x h/30) and category total."""
     cfg = config.select("category", "decay")
-    cm = (
-        category_day(txns)
-        .groupBy("category", F.trunc("txn_date", "MM").alias("month"))
-        .agg(F.sum("amount").alias("monthly_spend"))
-        .join(cfg, "category")
-    )
+    cm = months_from_days(pair_day(txns), ["category"]).join(cfg, "category")
     e1 = ewma(cm, ["category"], F.col("decay")).withColumnRenamed("ewma", "e1")
     e2 = ewma(cm, ["category"], F.col("decay") / 2).withColumnRenamed("ewma", "e2")
-    tot = cm.groupBy("category").agg(F.sum("monthly_spend").alias("cat_total"))
+    tot = cm.groupBy("category").agg(money_sum("monthly_spend").alias("cat_total"))
     h = F.explode(F.array(*[F.lit(x) for x in horizons])).alias("horizon_days")
     base = (
         cfg.select("category")
@@ -119,11 +114,11 @@ def pair_features(txns: DataFrame, config: DataFrame) -> DataFrame:
         .groupBy(*PAIR)
         .agg(
             F.sum("n_txn").alias("n_txn"),
-            F.sum("amount").alias("pair_total"),
-            F.sum(
+            money_sum("amount").alias("pair_total"),
+            money_sum(
                 F.when(F.datediff("as_of", "txn_date").between(0, 89), F.col("amount")).otherwise(F.lit(0.0))
             ).alias("recent"),
-            F.sum(
+            money_sum(
                 F.when(F.datediff("as_of", "txn_date").between(365, 454), F.col("amount")).otherwise(F.lit(0.0))
             ).alias("prior"),
         )
@@ -132,7 +127,7 @@ def pair_features(txns: DataFrame, config: DataFrame) -> DataFrame:
             F.when(F.col("prior") <= 0, F.lit(1.0)).otherwise(clip(F.col("recent") / F.col("prior"), 0.5, 2.0)),
         )
     )
-    months = monthly_spend(txns).join(cfg.select("category", "decay"), "category")
+    months = months_from_days(days).join(cfg.select("category", "decay"), "category")
     own = ewma(months, PAIR, F.col("decay")).withColumnRenamed("ewma", "own_ewma")
     return stats.join(own, PAIR).join(cfg, "category")
 

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendlens.functions.columns import ESSENTIAL_CATEGORIES, clip, health_grade, health_label, month_start
+from spendlens.functions.columns import ESSENTIAL_CATEGORIES, clip, health_grade, health_label, month_start, money_sum
 from spendlens.operators.aggregates import dated_between
 
 DIMENSIONS = ("stability", "essentials", "volatility", "savings")
@@ -35,7 +35,7 @@ def customer_months(txns: DataFrame, as_of: dt.date | str) -> DataFrame:
     return (
         _upto(txns, as_of)
         .groupBy("customer_id", month_start(F.col("txn_date")).alias("month"))
-        .agg(F.sum("amount").alias("total"))
+        .agg(money_sum("amount").alias("total"))
     )
 
 
@@ -65,7 +65,7 @@ def avg_monthly_12m(txns: DataFrame, as_of: dt.date | str) -> DataFrame:
     """Mean active-month spend over as_of - 12 calendar months < date <= as_of."""
     a = _as_of(as_of)
     t = _upto(txns, as_of).where(F.col("txn_date") > F.add_months(a, -12))
-    m = t.groupBy("customer_id", month_start(F.col("txn_date")).alias("month")).agg(F.sum("amount").alias("s"))
+    m = t.groupBy("customer_id", month_start(F.col("txn_date")).alias("month")).agg(money_sum("amount").alias("s"))
     return m.groupBy("customer_id").agg(F.avg("s").alias("actual_avg_monthly"))
 
 
@@ -89,7 +89,7 @@ def health_raw(
     ess = F.when(F.col("category").isin(*essentials), F.col("amount")).otherwise(F.lit(0.0))
     span_keys = [scope] if scope else []
     tot = t.groupBy("customer_id", *span_keys).agg(
-        F.sum(ess).alias("ess"), F.sum("amount").alias("total_spend"), F.max(a).alias("as_of_d")
+        money_sum(ess).alias("ess"), money_sum("amount").alias("total_spend"), F.max(a).alias("as_of_d")
     )
     first = t.groupBy(*span_keys).agg(F.min("txn_date").alias("d0"))
     fc = own30.groupBy("customer_id").agg(F.sum("own").alias("fc"))
@@ -226,7 +226,7 @@ def whatif_scores(
     """
     bounds = dimension_bounds(raw)
     ess = F.when(F.col("category").isin(*essentials), F.col("total_spend")).otherwise(F.lit(0.0))
-    totals = baseline.groupBy("customer_id").agg(F.sum(ess).alias("ess_t"), F.sum("total_spend").alias("all_t"))
+    totals = baseline.groupBy("customer_id").agg(money_sum(ess).alias("ess_t"), money_sum("total_spend").alias("all_t"))
     valid = requests.where(F.col("multiplier").between(0.1, 3.0))
     j = (
         valid.join(scores, "customer_id")

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from spendlens.functions.columns import clip
 from spendlens.operators import aggregates as agg
 from spendlens.operators import forecast as fc
+from spendlens.runtime import cut_lineage
 
 FEATURES = ("forecast", "avg_txn", "n_txn", "max30d", "velocity")
 TOP_K = 10
@@ -230,12 +231,26 @@ def _keyed_block_topk(k: int, exclude_self: bool, extra: list[str]):
 
 def cf_neighbors(txns: DataFrame, config: DataFrame, k: int = TOP_K) -> DataFrame:
     """For every customer, the k most similar other customers (exact)."""
+    vecs = cut_lineage(population_vectors(txns, config))
+    n = vecs.count()
+    return blocked_top_k(vecs, vecs, k, exclude_self=True, n_left=n, n_right=n)
+
+
+def customers_of(txns: DataFrame) -> DataFrame:
+    """Distinct customers, taken from the shared per-day aggregate (no extra scan)."""
+    return agg.pair_day(txns).select("customer_id").distinct()
+
+
+def categories_of(txns: DataFrame) -> DataFrame:
+    return agg.pair_day(txns).select("category").distinct()
+
+
+def population_vectors(txns: DataFrame, config: DataFrame) -> DataFrame:
+    """Normalised dense feature vector of every ledger customer."""
     feats = cf_features(txns, config)
-    customers = txns.select("customer_id").distinct()
-    n = customers.count()
+    customers = customers_of(txns)
     mm = feature_minmax(feats, customers)
-    vecs = customer_vectors(feats, customers, cell_index(mm))
-    return blocked_top_k(vecs, vecs, k, exclude_self=True, n_left=n, n_right=n)
+    return customer_vectors(feats, customers, cell_index(mm))
 
 
 def budget_caps_from(
@@ -273,9 +288,8 @@ def budget_caps_from(
 
 def budget_caps(txns: DataFrame, config: DataFrame, neighbors: DataFrame | None = None) -> DataFrame:
     """Every ledger customer x every ledger category: own, cf, velocity and recommended cap."""
-    nb = neighbors if neighbors is not None else cf_neighbors(txns, config)
-    customers = txns.select("customer_id").distinct()
-    grid = customers.crossJoin(txns.select("category").distinct())
+    nb = neighbors if neighbors is not None else cut_lineage(cf_neighbors(txns, config))
+    grid = customers_of(txns).crossJoin(categories_of(txns))
     own = fc.own_forecast_30d(txns, config)
     vel = fc.velocity_global_asof(txns).select(*agg.PAIR, "velocity")
     return budget_caps_from(grid, own, vel, nb, own, ["customer_id"])
@@ -374,8 +388,4 @@ def approx_top_k(
 
 
 def cf_neighbors_approx(txns: DataFrame, config: DataFrame, k: int = TOP_K) -> DataFrame:
-    feats = cf_features(txns, config)
-    customers = txns.select("customer_id").distinct()
-    mm = feature_minmax(feats, customers)
-    vecs = customer_vectors(feats, customers, cell_index(mm))
-    return approx_top_k(vecs, k)
+    return approx_top_k(cut_lineage(population_vectors(txns, config)), k)

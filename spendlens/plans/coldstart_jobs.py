@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spendlens.operators import coldstart as cs
-from spendlens.plans.common import AS_OF, clean, config
+from spendlens.plans.common import AS_OF, days, config
 from spendlens.sources import tables
 from spendlens.sources.uploads import ingest_uploads
 
@@ -15,16 +15,16 @@ def _uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cf_neighbors_coldstart(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cs.neighbors_coldstart(clean(spark, data_dir), _uploads(spark, data_dir), config(spark, data_dir))
+    return cs.neighbors_coldstart(days(spark, data_dir), _uploads(spark, data_dir), config(spark, data_dir))
 
 
 def budget_caps_coldstart(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cs.budget_caps_coldstart(clean(spark, data_dir), _uploads(spark, data_dir), config(spark, data_dir))
+    return cs.budget_caps_coldstart(days(spark, data_dir), _uploads(spark, data_dir), config(spark, data_dir))
 
 
 def health_scores_coldstart(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cs.health_scores_coldstart(clean(spark, data_dir), _uploads(spark, data_dir), config(spark, data_dir), AS_OF)
+    return cs.health_scores_coldstart(days(spark, data_dir), _uploads(spark, data_dir), config(spark, data_dir), AS_OF)
 
 
 def category_percentile_coldstart(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cs.category_percentile_coldstart(clean(spark, data_dir), _uploads(spark, data_dir))
+    return cs.category_percentile_coldstart(days(spark, data_dir), _uploads(spark, data_dir))

@@ -6,6 +6,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spendlens.operators.aggregates import pair_day
+from spendlens.runtime import cut_lineage
 from spendlens.sources import tables
 from spendlens.sources.ledger import clean_ledger
 
@@ -21,15 +23,26 @@ def clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_ledger(tables.read_ledger(spark, data_dir))
 
 
+def days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean ledger at (customer, category, day) grain with amount and n_txn.
+
+    One scan of the ledger, materialised once into the shared checkpoint folder;
+    jobs with many branches read this compact table instead of rescanning the
+    facts for each branch.
+    """
+    return cut_lineage(pair_day(clean(spark, data_dir)))
+
+
 def config(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read_model_config(spark, data_dir)
 
 
 # DuckDB form of the clean ledger, shared by the reference SQL of the jobs.
+# Amounts are exact decimals so sums do not depend on summation order.
 CLEAN_LEDGER_CTE = """
 clean AS (
   SELECT trim(customer_id) AS customer_id, trim(category) AS category,
-         total_spent AS amount, CAST(transaction_date AS TIMESTAMP) AS txn_ts,
+         CAST(total_spent AS DECIMAL(28, 8)) AS amount, CAST(transaction_date AS TIMESTAMP) AS txn_ts,
          CAST(transaction_date AS DATE) AS txn_date
   FROM ledger
   WHERE trim(customer_id) <> '' AND trim(category) <> ''

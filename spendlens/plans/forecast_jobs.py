@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from spendlens.operators import aggregates as agg
 from spendlens.operators import backtest as bt
 from spendlens.operators import forecast as fc
-from spendlens.plans.common import clean, config, with_clean
+from spendlens.plans.common import clean, config, days, with_clean
 
 EWMA_DECAY = 0.1
 
@@ -111,7 +111,7 @@ FROM ({inner})"""
 
 
 def serve_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fc.serve_baseline(clean(spark, data_dir), config(spark, data_dir))
+    return fc.serve_baseline(days(spark, data_dir), config(spark, data_dir))
 
 
 SERVE_BASELINE_SQL = with_clean(
@@ -120,7 +120,7 @@ SERVE_BASELINE_SQL = with_clean(
 
 
 def serve_hierarchical(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fc.serve_hierarchical(clean(spark, data_dir), config(spark, data_dir))
+    return fc.serve_hierarchical(days(spark, data_dir), config(spark, data_dir))
 
 
 SERVE_HIERARCHICAL_SQL = with_clean(
@@ -135,7 +135,7 @@ SERVE_HIERARCHICAL_SQL = with_clean(
 
 
 def forecast_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fc.forecast_pivot(fc.serve_baseline(clean(spark, data_dir), config(spark, data_dir)))
+    return fc.forecast_pivot(fc.serve_baseline(days(spark, data_dir), config(spark, data_dir)))
 
 
 FORECAST_PIVOT_SQL = (
@@ -167,7 +167,7 @@ SELECT category, b / (b + h + s) AS w_baseline, h / (b + h + s) AS w_hierarchica
 
 def overview_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per customer: total spend, sum of own 30-day forecasts and top category."""
-    txns = clean(spark, data_dir)
+    txns = days(spark, data_dir)
     totals = agg.category_totals(txns)
     cust = totals.groupBy("customer_id").agg(F.sum("total_spend").alias("total_spend"))
     top = agg.top_categories(totals, 1).select("customer_id", F.col("category").alias("top_category"))
@@ -230,7 +230,7 @@ tmx AS (SELECT *, max(mi) OVER (PARTITION BY category, fold) - mi AS m FROM tm)"
 
 
 def backtest_wape(spark: SparkSession, data_dir: str) -> DataFrame:
-    return bt.backtest_wape(clean(spark, data_dir), config(spark, data_dir))
+    return bt.backtest_wape(days(spark, data_dir), config(spark, data_dir))
 
 
 BACKTEST_WAPE_SQL = with_clean(
@@ -250,8 +250,8 @@ FROM p GROUP BY ALL"""
 
 
 def decay_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    return bt.decay_search(clean(spark, data_dir))
+    return bt.decay_search(days(spark, data_dir))
 
 
 def shrink_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    return bt.shrink_search(clean(spark, data_dir), config(spark, data_dir))
+    return bt.shrink_search(days(spark, data_dir), config(spark, data_dir))

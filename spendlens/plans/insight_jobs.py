@@ -12,19 +12,20 @@ from spendlens.operators import health as hl
 from spendlens.operators import iforest as ifo
 from spendlens.operators import peers as pr
 from spendlens.operators import similarity as sim
-from spendlens.plans.common import AS_OF, TARGET_DAYS, WINDOW_DAYS, clean, config, with_clean
+from spendlens.plans.common import AS_OF, TARGET_DAYS, WINDOW_DAYS, days, config, with_clean
 from spendlens.plans.similarity_jobs import _CAPS_CTE, _FEATURE_CTE
+from spendlens.runtime import cut_lineage
 from spendlens.sources import tables
 
 # ---- anomalies -----------------------------------------------------------------
 
 
 def pace_projection(spark: SparkSession, data_dir: str) -> DataFrame:
-    return an.pace_projection(clean(spark, data_dir), AS_OF, WINDOW_DAYS, TARGET_DAYS)
+    return an.pace_projection(days(spark, data_dir), AS_OF, WINDOW_DAYS, TARGET_DAYS)
 
 
 def z_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    txns = clean(spark, data_dir)
+    txns = days(spark, data_dir)
     scored = an.z_scores(
         an.pace_projection(txns, AS_OF, WINDOW_DAYS, TARGET_DAYS), agg.hist_stats(txns, AS_OF, WINDOW_DAYS)
     )
@@ -32,8 +33,8 @@ def z_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pace_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    txns = clean(spark, data_dir)
-    caps = sim.budget_caps(txns, config(spark, data_dir))
+    txns = days(spark, data_dir)
+    caps = cut_lineage(sim.budget_caps(txns, config(spark, data_dir)))
     return an.pace_anomalies(txns, caps, AS_OF, WINDOW_DAYS, TARGET_DAYS)
 
 
@@ -52,13 +53,13 @@ def _forest_scores(txns: DataFrame) -> DataFrame:
 
 def isolation_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per current-window pair: isolation-forest score, outlier label (-1) and the 5% threshold."""
-    return _forest_scores(clean(spark, data_dir))
+    return _forest_scores(days(spark, data_dir))
 
 
 def pace_anomalies_full(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts with the z-score, isolation-forest and pace-overage triggers."""
-    txns = clean(spark, data_dir)
-    caps = sim.budget_caps(txns, config(spark, data_dir))
+    txns = days(spark, data_dir)
+    caps = cut_lineage(sim.budget_caps(txns, config(spark, data_dir)))
     scored = an.z_scores(
         an.pace_projection(txns, AS_OF, WINDOW_DAYS, TARGET_DAYS), agg.hist_stats(txns, AS_OF, WINDOW_DAYS)
     )
@@ -162,22 +163,22 @@ ALERTS_BY_SEVERITY_SQL = with_clean(_ALERTS_CTE + "\nSELECT severity, count(*) A
 
 
 def _health_inputs(spark: SparkSession, data_dir: str):
-    txns = clean(spark, data_dir)
+    txns = days(spark, data_dir)
     own30 = fc.own_forecast_30d(txns, config(spark, data_dir))
     raw = hl.health_raw(txns, own30, AS_OF)
     return txns, own30, raw
 
 
 def spend_cv(spark: SparkSession, data_dir: str) -> DataFrame:
-    return hl.spend_cv(hl.customer_months(clean(spark, data_dir), AS_OF))
+    return hl.spend_cv(hl.customer_months(days(spark, data_dir), AS_OF))
 
 
 def mom_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
-    return hl.mom_volatility(hl.customer_months(clean(spark, data_dir), AS_OF))
+    return hl.mom_volatility(hl.customer_months(days(spark, data_dir), AS_OF))
 
 
 def avg_monthly_12m(spark: SparkSession, data_dir: str) -> DataFrame:
-    return hl.avg_monthly_12m(clean(spark, data_dir), AS_OF)
+    return hl.avg_monthly_12m(days(spark, data_dir), AS_OF)
 
 
 def health_raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -297,12 +298,12 @@ SELECT customer_id, score, rank, round((1 - (rank - 1) / n) * 100, 1) AS pct,
 
 
 def category_percentile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pr.category_percentile(agg.category_totals(clean(spark, data_dir)))
+    return pr.category_percentile(agg.category_totals(days(spark, data_dir)))
 
 
 def _peers(spark: SparkSession, data_dir: str) -> DataFrame:
-    txns = clean(spark, data_dir)
-    caps = sim.budget_caps(txns, config(spark, data_dir))
+    txns = days(spark, data_dir)
+    caps = cut_lineage(sim.budget_caps(txns, config(spark, data_dir)))
     pct = pr.category_percentile(agg.category_totals(txns))
     return pr.peer_benchmarks(caps, pct)
 

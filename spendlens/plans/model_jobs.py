@@ -7,25 +7,25 @@ from pyspark.sql import DataFrame, SparkSession
 from spendlens.operators import forecast as fc
 from spendlens.operators import model_selection as ms
 from spendlens.operators import seasonal as ss
-from spendlens.plans.common import clean, config
+from spendlens.plans.common import days, config
 
 
 def seasonal_select(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ss.seasonal_select(clean(spark, data_dir))
+    return ss.seasonal_select(days(spark, data_dir))
 
 
 def seasonal_serve(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ss.seasonal_serve(clean(spark, data_dir), config(spark, data_dir))
+    return ss.seasonal_serve(days(spark, data_dir), config(spark, data_dir))
 
 
 def serve_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    txns = clean(spark, data_dir)
+    txns = days(spark, data_dir)
     cfg = config(spark, data_dir)
     return fc.serve_forecast(txns, cfg, ss.seasonal_serve(txns, cfg))
 
 
 def backtest_select(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ms.backtest_select(clean(spark, data_dir))
+    return ms.backtest_select(days(spark, data_dir))
 
 
 def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,9 +38,10 @@ def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     from pyspark.sql import functions as F
 
+    from spendlens.functions.columns import money_sum
     from spendlens.operators import backtest as bt
 
-    txns = clean(spark, data_dir)
+    txns = days(spark, data_dir)
     cfg = config(spark, data_dir)
     f0 = F.broadcast(bt.folds(txns).where(F.col("fold") == 0))
     cut = txns.crossJoin(f0)
@@ -48,7 +49,7 @@ def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     hold = (
         cut.where(F.col("txn_date").between(F.col("actual_start"), F.col("actual_end")))
         .groupBy("customer_id", "category")
-        .agg(F.sum("amount").alias("actual"))
+        .agg(money_sum("amount").alias("actual"))
     )
     served = (
         fc.serve_forecast(train, cfg, ss.seasonal_serve(train, cfg))

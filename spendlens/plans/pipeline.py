@@ -20,8 +20,8 @@ from spendlens.operators import health as hl
 from spendlens.operators import peers as pr
 from spendlens.operators import seasonal as ss
 from spendlens.operators import similarity as sim
-from spendlens.plans.common import AS_OF, TARGET_DAYS, WINDOW_DAYS, clean, config
-from spendlens.runtime import run_dir
+from spendlens.plans.common import AS_OF, TARGET_DAYS, WINDOW_DAYS, clean, config, days
+from spendlens.runtime import cut_lineage, run_dir
 from spendlens.sources import tables
 from spendlens.sources.uploads import header_mapping, ingest_uploads, load_report, upload_rejects
 
@@ -90,13 +90,14 @@ def lookup_customer(spark: SparkSession, view_path: str, customer_id: str) -> Da
 def build(spark: SparkSession, txns: DataFrame, cfg: DataFrame, out_root: str) -> _Writer:
     """Clean -> forecasts -> features/caps -> alerts -> health -> peers -> per-customer view."""
     w = _Writer(spark, out_root)
-    txns = w.table("clean_ledger", txns.withColumn("year", F.year("txn_date")), ["year"]).drop("year")
+    clean_rows = w.table("clean_ledger", txns.withColumn("year", F.year("txn_date")), ["year"]).drop("year")
+    txns = w.table("ledger_days", agg.pair_day(clean_rows))
     cfg = F.broadcast(cfg)
     baseline = w.table("baseline_summary", agg.baseline_summary(txns))
     seasonal = w.table("seasonal_forecasts", ss.seasonal_serve(txns, cfg))
     forecasts = w.table("forecasts", fc.serve_forecast(txns, cfg, seasonal))
     feats = w.table("cf_features", sim.cf_features(txns, cfg))
-    customers = txns.select("customer_id").distinct()
+    customers = sim.customers_of(txns)
     mm = sim.feature_minmax(feats, customers)
     w.table("reference_feature_matrix", sim.cf_normalized(feats, customers, mm))
     vecs = sim.customer_vectors(feats, customers, sim.cell_index(mm))
@@ -127,7 +128,7 @@ def analyze_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = w.table("upload_rows", ingest_uploads(lines, mapping), ["upload_id"])
     w.table("upload_rejects", upload_rejects(lines, mapping))
     w.table("load_report", load_report(lines, mapping))
-    txns = clean(spark, data_dir)
+    txns = days(spark, data_dir)
     cfg = F.broadcast(config(spark, data_dir))
     w.table("forecasts", cs.upload_forecasts(rows, cfg))
     caps = w.table("budget_caps", cs.budget_caps_coldstart(txns, rows, cfg))
@@ -140,9 +141,9 @@ def analyze_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_view_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-customer nested view (summary, forecasts, caps, alerts, health) with its lookup bucket."""
-    txns = clean(spark, data_dir)
+    txns = days(spark, data_dir)
     cfg = config(spark, data_dir)
-    caps = sim.budget_caps(txns, cfg)
+    caps = cut_lineage(sim.budget_caps(txns, cfg))
     own30 = fc.own_forecast_30d(txns, cfg)
     return customer_view(
         agg.baseline_summary(txns),

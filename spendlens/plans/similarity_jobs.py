@@ -6,20 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.operators import similarity as sim
-from spendlens.plans.common import clean, config, with_clean
+from spendlens.plans.common import days, config, with_clean
 from spendlens.plans.forecast_jobs import _SERVE_CTE
 
 
 def _inputs(spark: SparkSession, data_dir: str):
-    txns = clean(spark, data_dir)
+    txns = days(spark, data_dir)
     cfg = config(spark, data_dir)
     feats = sim.cf_features(txns, cfg)
-    customers = txns.select("customer_id").distinct()
+    customers = sim.customers_of(txns)
     return txns, cfg, feats, customers
 
 
 def cf_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sim.cf_features(clean(spark, data_dir), config(spark, data_dir))
+    return sim.cf_features(days(spark, data_dir), config(spark, data_dir))
 
 
 def feature_minmax(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +35,7 @@ def cf_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_matrix_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per customer, one column per (category, feature) named ``category__feature`` (absent 0)."""
     txns, _, feats, _ = _inputs(spark, data_dir)
-    cells = txns.select("category").distinct().crossJoin(
+    cells = sim.categories_of(txns).crossJoin(
         spark.createDataFrame([(f,) for f in sim.FEATURES], "feature string")
     )
     names = [r[0] for r in cells.select(F.concat_ws("__", "category", "feature")).orderBy(1).collect()]
@@ -50,15 +50,15 @@ def feature_matrix_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cf_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sim.cf_neighbors(clean(spark, data_dir), config(spark, data_dir))
+    return sim.cf_neighbors(days(spark, data_dir), config(spark, data_dir))
 
 
 def cf_neighbors_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sim.cf_neighbors_approx(clean(spark, data_dir), config(spark, data_dir))
+    return sim.cf_neighbors_approx(days(spark, data_dir), config(spark, data_dir))
 
 
 def budget_caps(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sim.budget_caps(clean(spark, data_dir), config(spark, data_dir))
+    return sim.budget_caps(days(spark, data_dir), config(spark, data_dir))
 
 
 _FEATURE_CTE = (

@@ -40,9 +40,17 @@ def run_dir(spark: SparkSession, name: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` into the shared checkpoint folder (reliable, survives executor loss)."""
+    """Materialise ``df`` into the shared checkpoint folder (reliable, survives executor loss).
+
+    The frame is cached while the checkpoint is written so it is computed once,
+    then released: later reads come from the checkpoint files.
+    """
     shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    df.persist()
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> str:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+from decimal import Decimal
 
 import duckdb
 
@@ -22,6 +23,8 @@ def duck(data_dir: str):
 def norm(v):
     if v is None:
         return None
+    if isinstance(v, Decimal):
+        return float(v)
     if isinstance(v, float) and math.isnan(v):
         return None
     if hasattr(v, "asDict"):
