@@ -12,21 +12,26 @@ ESSENTIAL_CATEGORIES = ("Groceries", "Housing and Utilities", "Medical/Dental")
 Z_80 = 1.2815515655446004
 
 
-# Money is summed exactly as decimal and returned as double, so totals do not
-# depend on the order in which tasks add them up (equal totals stay equal).
-MONEY = "decimal(28,8)"
+# Money is summed exactly in fixed-point units of 1/10000 of the currency unit
+# (64-bit integers, so sums stay exact up to about 9 x 10^14 units), then
+# returned as double: totals do not depend on the order in which tasks add
+# them up, and equal totals stay equal.
+MONEY_SCALE = 10000.0
 
 
-def money_sum(c: Column | str) -> Column:
-    """Exact sum of an amount column (decimal arithmetic), as double."""
+def _units(c: Column | str) -> Column:
     col = F.col(c) if isinstance(c, str) else c
-    return F.sum(col.try_cast(MONEY)).cast("double")
+    return F.floor(col * MONEY_SCALE + 0.5)
+
+
+def money_sum(c: Column | str) -> Column:
+    """Exact sum of an amount column (fixed-point integer arithmetic), as double."""
+    return F.sum(_units(c)) / MONEY_SCALE
 
 
 def money_window_sum(c: Column | str, w) -> Column:
     """Exact windowed sum of an amount column, as double."""
-    col = F.col(c) if isinstance(c, str) else c
-    return F.sum(col.try_cast(MONEY)).over(w).cast("double")
+    return F.sum(_units(c)).over(w) / MONEY_SCALE
 
 
 def month_start(date: Column) -> Column:

@@ -30,7 +30,7 @@ def days(spark: SparkSession, data_dir: str) -> DataFrame:
     jobs with many branches read this compact table instead of rescanning the
     facts for each branch.
     """
-    return cut_lineage(pair_day(clean(spark, data_dir)))
+    return cut_lineage(pair_day(clean(spark, data_dir)), "ledger_days")
 
 
 def config(spark: SparkSession, data_dir: str) -> DataFrame:
