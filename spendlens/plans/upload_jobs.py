@@ -41,3 +41,24 @@ def union_ledgers(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit("upload").alias("source"), "upload_id", "customer_id", "category", "amount", "txn_date"
     )
     return led.unionByName(ups)
+
+
+def known_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upload customers that also appear in the clean ledger (semi-join), with their row counts."""
+    rows = up.ingest_uploads(tables.read_upload_lines(spark, data_dir))
+    per = rows.groupBy("upload_id", "customer_id").agg(F.count(F.lit(1)).alias("n_rows"))
+    ledger_customers = clean(spark, data_dir).select("customer_id")
+    return per.join(ledger_customers, "customer_id", "left_semi").select("upload_id", "customer_id", "n_rows")
+
+
+def ledger_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the ledger as the wide CSV export, read it back by path, return its canonical rows.
+
+    Exercises the CSV sink, the schema-time header mapping and the CSV reader;
+    the result equals the clean ledger (amount, date and text unchanged).
+    """
+    from spendlens.runtime import run_dir
+    from spendlens.sources import csv_files
+
+    path = csv_files.write_export(tables.read_ledger(spark, data_dir), run_dir(spark, "ledger_csv"))
+    return csv_files.read_csv_ledger(spark, path).select("customer_id", "category", "amount", "txn_date")

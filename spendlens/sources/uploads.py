@@ -10,6 +10,8 @@ mapped yields no rows and is reported; other files are unaffected.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,7 +31,7 @@ CANONICAL = [
 
 # Comma separators outside double-quoted sections.
 _FIELD_SPLIT = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-_PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
 # Accepted date layouts: shape pattern and parse format.
 DATE_FORMATS = [
     (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$", "yyyy-MM-dd"),
@@ -51,6 +53,11 @@ def csv_fields(line: Column) -> Column:
     )
 
 
+def normalise_text(name: str) -> str:
+    """Python form of :func:`normalise_name` for header names known without a job."""
+    return re.sub("[^a-z0-9]", "", name.lower())
+
+
 def normalise_name(name: Column) -> Column:
     """Lower-case, then drop everything but a-z and 0-9 (spaces, punctuation, byte-order mark)."""
     return F.regexp_replace(F.lower(name), "[^a-z0-9]", "")
@@ -71,7 +78,7 @@ def header_mapping(lines: DataFrame) -> DataFrame:
     return m.withColumn("error", F.when(missing.isNotNull(), F.concat(F.lit("missing column: "), missing)))
 
 
-def _parse_date(text: Column) -> Column:
+def parse_date(text: Column) -> Column:
     parsed = F.coalesce(
         *[F.when(text.rlike(shape), F.try_to_timestamp(text, F.lit(fmt))) for shape, fmt in DATE_FORMATS]
     )
@@ -99,8 +106,8 @@ def classify_records(lines: DataFrame, mapping: DataFrame) -> DataFrame:
         field("amount_col").alias("amount_text"),
         field("date_col").alias("date_text"),
     )
-    ts = _parse_date(F.col("date_text"))
-    amt_ok = F.col("amount_text").rlike(_PLAIN_DECIMAL)
+    ts = parse_date(F.col("date_text"))
+    amt_ok = F.col("amount_text").rlike(PLAIN_DECIMAL)
     amount = F.when(amt_ok, F.col("amount_text").cast("double"))
     j = j.withColumn("txn_ts", ts).withColumn("amount", amount)
     reason = (

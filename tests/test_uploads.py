@@ -106,3 +106,29 @@ def test_header_mapping_rules(spark):
     assert m[2].category_col == 2  # 'category' outranks 'type'
     assert m[3].error == "missing column: total_spent"
     assert (m[4].amount_col, m[4].customer_col) == (1, 2)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_ledger_csv_round_trip_equals_clean_ledger(spark, data_root, folder):
+    from spendlens.plans.upload_jobs import ledger_csv_round_trip
+    from spendlens.sources.ledger import clean_ledger
+
+    data_dir = f"{data_root}/{folder}"
+    got = sorted(tuple(r) for r in ledger_csv_round_trip(spark, data_dir).collect())
+    raw = spark.read.parquet(f"{data_dir}/ledger.parquet")
+    want = sorted(tuple(r) for r in clean_ledger(raw).select("customer_id", "category", "amount", "txn_date").collect())
+    assert got == want
+
+
+def test_csv_reader_keeps_text_and_reports_missing_columns(spark, tmp_path):
+    from spendlens.sources import csv_files
+
+    # made-up file for the test: leading-zero ids and a quoted amount with a comma
+    p = tmp_path / "a.csv"
+    p.write_text('Posted Date,User ID,Amt,Type\n2024-01-02,007,12.50,Fuel\n01/03/2024,007,"1,200.00",Fuel\n2024-01-04,,3,Fuel\n')
+    rows = [tuple(r) for r in csv_files.read_csv_ledger(spark, str(p)).select("customer_id", "category", "amount").collect()]
+    assert rows == [("007", "Fuel", 12.5)]
+    q = tmp_path / "b.csv"
+    q.write_text("Date,User,Memo\n2024-01-02,a,b\n")
+    with pytest.raises(csv_files.SchemaMappingError, match="missing column: category"):
+        csv_files.read_csv_ledger(spark, str(q))
