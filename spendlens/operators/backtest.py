@@ -153,12 +153,22 @@ def decay_search(txns: DataFrame, lo: float = 0.02, hi: float = 0.6, step: float
 
 
 def decay_search_on(tm: DataFrame, lo: float = 0.02, hi: float = 0.6, step: float = 0.001) -> DataFrame:
-    """decay_search over precomputed per-(category, fold) training months."""
+    """decay_search over precomputed per-(category, fold) training months.
+
+    The grid (a fixed, small frame) is broadcast against one row per
+    (category, fold, month); the weighted sums then run as ordinary
+    code-generated aggregations.
+    """
     n = int(round((hi - lo) / step))
-    g = tm.select("*", F.explode(F.sequence(F.lit(0), F.lit(n))).alias("g")).withColumn(
-        "decay", F.round(F.lit(lo) + F.col("g") * F.lit(step), 6)
+    grid = tm.sparkSession.range(n + 1).select(F.round(F.lit(lo) + F.col("id") * F.lit(step), 6).alias("decay"))
+    months = tm.select("category", "fold", "actual", F.explode_outer("months").alias("e"))
+    rows = months.crossJoin(F.broadcast(grid))
+    w = F.exp(-F.col("decay") * F.col("e.m"))
+    per_fold = rows.groupBy("category", "fold", "decay").agg(
+        F.sum(w * F.col("e.x")).alias("num"), F.sum(w).alias("den"), F.max("actual").alias("actual")
     )
-    scores = g.withColumn("pred", ewma_of(F.col("months"), F.col("decay"))).groupBy("category", "decay").agg(
+    pred = F.when(F.col("den") > 0, F.col("num") / F.col("den")).otherwise(F.lit(0.0))
+    scores = per_fold.withColumn("pred", pred).groupBy("category", "decay").agg(
         wape_agg(F.col("pred"), F.col("actual")).alias("wape")
     )
     best = scores.groupBy("category").agg(F.min(F.struct("wape", "decay")).alias("b"))
