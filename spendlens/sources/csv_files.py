@@ -31,7 +31,7 @@ class SchemaMappingError(ValueError):
 
 
 def write_export(ledger: DataFrame, path: str) -> str:
-    """Write the wide ledger as CSV with the export's display headers."""
+    """Write the wide ledger as CSV with the export's display headers into a new folder ``path``."""
     text = {
         "total_spent": F.col("total_spent").try_cast("decimal(24,4)").cast("string"),
         "price_per_unit": F.col("price_per_unit").try_cast("decimal(24,4)").cast("string"),
@@ -40,7 +40,7 @@ def write_export(ledger: DataFrame, path: str) -> str:
     cols = [
         text.get(src, F.col(src).cast("string")).alias(name) for name, src in EXPORT_HEADERS if src in ledger.columns
     ]
-    ledger.select(*cols).write.mode("overwrite").option("header", True).csv(path)
+    ledger.select(*cols).write.mode("errorifexists").option("header", True).csv(path)
     return path
 
 
