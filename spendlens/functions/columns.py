@@ -80,10 +80,30 @@ def health_label(score: Column) -> Column:
 
 
 def fixed(c: Column, decimals: int) -> Column:
-    """Number as text with ``decimals`` places, halves to even (as printf does on exact halves)."""
+    """Non-negative number as text with ``decimals`` places, rounded like printf.
+
+    printf rounds the exact binary value: 2.45 (stored just above 2.45) gives
+    "2.5", while an exact half such as 2.25 goes to the even digit ("2.2").
+    Decimal rounding of the shortest text form cannot tell these apart, so a
+    decimal tie is settled from the binary value itself: the value is split
+    into two halves whose products with 2 x 10^d are exact, which gives the
+    exact sign of its distance from the tie point.
+    """
+    scale = 10**decimals
+    k2 = 2.0 * scale
+    p = c * k2
+    n = F.rint(p)
+    tie = (F.abs(p - n) < 1e-6) & (F.pmod(n, F.lit(2.0)) == 1)
+    t = c * 134217729.0
+    hi = t - (t - c)
+    lo = c - hi
+    diff = (hi * k2 - n) + lo * k2
+    below = (n - 1) / 2
+    up = F.when(diff > 0, F.lit(True)).when(diff < 0, F.lit(False)).otherwise(F.pmod(below, F.lit(2.0)) == 1)
+    rounded = F.when(tie, F.when(up, below + 1).otherwise(below) / scale).otherwise(F.round(c, decimals))
     if decimals == 0:
-        return F.format_string("%d", F.bround(c, 0).cast("long"))
-    return F.format_string(f"%.{decimals}f", F.bround(c, decimals))
+        return F.format_string("%d", rounded.cast("long"))
+    return F.format_string(f"%.{decimals}f", rounded)
 
 
 def sentence_case(text: Column) -> Column:
