@@ -157,29 +157,26 @@ def blocked_top_k(
     k: int = TOP_K,
     exclude_self: bool = True,
     block_rows: int = BLOCK_ROWS,
-    extra_keys: list[str] | None = None,
     n_left: int | None = None,
     n_right: int | None = None,
 ) -> DataFrame:
     """Exact top-k cosine neighbours of every left vector among the right vectors.
 
-    ``left``/``right`` have (customer_id, vec[, extra_keys]).  Ties rank the
-    larger neighbour id first.  Each right vector is copied once per left block
-    and each left vector once per right block; one group holds at most two
-    blocks of ``block_rows`` vectors.
+    ``left``/``right`` have (customer_id, vec).  Ties rank the larger neighbour
+    id first.  Each right vector is copied once per left block and each left
+    vector once per right block; one group holds at most two blocks of
+    ``block_rows`` vectors, so memory per task does not grow with the population.
     """
-    extra = extra_keys or []
     n_left = left.count() if n_left is None else n_left
     n_right = right.count() if n_right is None else n_right
     bl = max(1, math.ceil(n_left / block_rows))
     br = max(1, math.ceil(n_right / block_rows))
-    lk = F.pmod(F.xxhash64("customer_id", *extra), F.lit(bl)).cast("int")
+    lk = F.pmod(F.xxhash64("customer_id"), F.lit(bl)).cast("int")
     rk = F.pmod(F.xxhash64("customer_id"), F.lit(br)).cast("int")
     L = left.select(
         lk.alias("bi"),
         F.explode(F.sequence(F.lit(0), F.lit(br - 1))).alias("bj"),
         F.lit(0).alias("side"),
-        *extra,
         "customer_id",
         "vec",
     )
@@ -187,51 +184,23 @@ def blocked_top_k(
         F.explode(F.sequence(F.lit(0), F.lit(bl - 1))).alias("bi"),
         rk.alias("bj"),
         F.lit(1).alias("side"),
-        *[F.lit(None).cast("long" if e == "upload_id" else "string").alias(e) for e in extra],
         "customer_id",
         "vec",
     )
-    u = L.unionByName(R)
-    keys = ["bi", "bj"]
-    if extra:
-        # one group per left key value inside the block pair keeps different uploads apart
-        kern = _keyed_block_topk(k, exclude_self, extra)
-    else:
-        kern = _block_topk(k, exclude_self)
-    schema = ", ".join([f"{e} {'bigint' if e == 'upload_id' else 'string'}" for e in extra] + [
-        "customer_id string", "neighbor_id string", "similarity double"
-    ])
-    cand = u.groupBy(*keys).applyInPandas(kern, schema=schema)
-    w = Window.partitionBy(*extra, "customer_id").orderBy(F.desc("similarity"), F.desc("neighbor_id"))
+    cand = L.unionByName(R).groupBy("bi", "bj").applyInPandas(
+        _block_topk(k, exclude_self), schema="customer_id string, neighbor_id string, similarity double"
+    )
+    w = Window.partitionBy("customer_id").orderBy(F.desc("similarity"), F.desc("neighbor_id"))
     return (
         cand.withColumn("rank", F.row_number().over(w).cast("int"))
         .where(F.col("rank") <= k)
-        .select(*extra, "customer_id", "rank", "neighbor_id", "similarity")
+        .select("customer_id", "rank", "neighbor_id", "similarity")
     )
 
 
-def _keyed_block_topk(k: int, exclude_self: bool, extra: list[str]):
-    base = _block_topk(k, exclude_self)
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        right = pdf[pdf["side"] == 1]
-        outs = []
-        for key, left in pdf[pdf["side"] == 0].groupby(extra, sort=False, dropna=False):
-            r = base(pd.concat([left, right]))
-            kv = key if isinstance(key, tuple) else (key,)
-            for e, v in zip(extra, kv):
-                r.insert(0, e, v)
-            outs.append(r)
-        if not outs:
-            return pd.DataFrame({**{e: [] for e in extra}, "customer_id": [], "neighbor_id": [], "similarity": []})
-        return pd.concat(outs, ignore_index=True)[[*extra, "customer_id", "neighbor_id", "similarity"]]
-
-    return run
-
-
 def cf_neighbors(txns: DataFrame, config: DataFrame, k: int = TOP_K) -> DataFrame:
     """For every customer, the k most similar other customers (exact)."""
-    vecs = cut_lineage(population_vectors(txns, config))
+    vecs = cut_lineage(population_vectors(txns, config), "vectors")
     n = vecs.count()
     return blocked_top_k(vecs, vecs, k, exclude_self=True, n_left=n, n_right=n)
 
