@@ -375,3 +375,52 @@ SELECT customer_id, CAST(row_number() OVER (PARTITION BY customer_id
          ORDER BY vs_peers_pct IS NULL, abs(vs_peers_pct) DESC, category) AS INTEGER) AS position,
   category, vs_peers_pct, direction FROM peers"""
 )
+
+_ESS = "('Groceries', 'Housing and Utilities', 'Medical/Dental')"
+
+_WHATIF_CTE = (
+    _HEALTH_CTE
+    + f""",
+req AS (SELECT * FROM whatif_requests WHERE multiplier BETWEEN 0.1 AND 3.0),
+bt AS (SELECT customer_id, category, sum(amount) AS t FROM clean GROUP BY ALL),
+tots AS (SELECT customer_id, sum(CASE WHEN category IN {_ESS} THEN t ELSE 0 END) AS ess_t, sum(t) AS all_t
+         FROM bt GROUP BY ALL),
+w0 AS (SELECT r.request_id, r.customer_id, r.category, r.multiplier, hs.score AS old_score, hs.stability_score,
+         hs.volatility_score, hs.essentials_score, hr.actual_avg_monthly, hr.forecast_30d, hr.essentials_ratio,
+         coalesce(o.own, 0) AS f, coalesce(bt.t, 0) AS c, coalesce(tots.ess_t, 0) AS ess_t,
+         coalesce(tots.all_t, 0) AS all_t
+       FROM req r JOIN hs ON hs.customer_id = r.customer_id JOIN hr ON hr.customer_id = r.customer_id
+       LEFT JOIN own30 o ON o.customer_id = r.customer_id AND o.category = r.category
+       LEFT JOIN bt ON bt.customer_id = r.customer_id AND bt.category = r.category
+       LEFT JOIN tots ON tots.customer_id = r.customer_id),
+w1 AS (SELECT *,
+         least(greatest((forecast_30d - (actual_avg_monthly + f * (multiplier - 1))) / greatest(forecast_30d, 1), -1), 1) AS gap,
+         CASE WHEN category IN {_ESS} THEN
+           CASE WHEN all_t - c + c * multiplier <= 0 THEN 0
+                ELSE (ess_t - c + c * multiplier) / (all_t - c + c * multiplier) END
+         ELSE essentials_ratio END AS ratio2 FROM w0),
+w2 AS (SELECT w1.*, CASE WHEN h4 = l4 THEN 0.5 ELSE ((gap + 1) / 2 - l4) / (h4 - l4) END AS sav,
+         CASE WHEN category IN {_ESS} THEN
+           CASE WHEN h2 = l2 THEN 0.5 ELSE (greatest(0, 1 - 2 * abs(ratio2 - 0.5)) - l2) / (h2 - l2) END
+         ELSE essentials_score END AS ess FROM w1, b)"""
+)
+
+WHATIF_SCORES_SQL = with_clean(
+    _WHATIF_CTE
+    + """
+SELECT request_id, customer_id, category, multiplier, old_score,
+  25 * (stability_score + ess + volatility_score + sav) AS new_score,
+  CASE WHEN 25 * (stability_score + ess + volatility_score + sav) >= 80 THEN 'A'
+       WHEN 25 * (stability_score + ess + volatility_score + sav) >= 65 THEN 'B'
+       WHEN 25 * (stability_score + ess + volatility_score + sav) >= 50 THEN 'C'
+       WHEN 25 * (stability_score + ess + volatility_score + sav) >= 35 THEN 'D' ELSE 'F' END AS new_grade,
+  gap AS new_savings_gap, ratio2 AS new_essentials_ratio FROM w2"""
+)
+
+WHATIF_FORECASTS_SQL = with_clean(
+    _WHATIF_CTE
+    + """
+SELECT r.request_id, o.category, o.own AS before,
+  CASE WHEN o.category = r.category THEN o.own * r.multiplier ELSE o.own END AS after
+FROM req r JOIN hs ON hs.customer_id = r.customer_id JOIN own30 o ON o.customer_id = r.customer_id"""
+)
