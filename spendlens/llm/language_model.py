@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from spendlens.runtime import cut_lineage
 
 from .recurrent import CLASSES, END, MEMBERS, RARE, GatedModel
-from .words import Words, chunks, mix, split_words
+from .words import COUNT_BYTES, Words, chunks, mix, split_words
 
 SAMPLE = 2_000
 SMOOTHING = 0.1
@@ -42,7 +42,7 @@ def _slots(words: Words, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 def _commonest(docs: DataFrame, size: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches):
+        for batch in chunks(batches, limit=COUNT_BYTES):
             ids, counts = np.unique(split_words(batch.column("text")).hashes(fold_case=True).view(np.int64), return_counts=True)
             often = counts > 2
             yield pa.RecordBatch.from_arrays([pa.array(ids[often]), pa.array(counts[often])], ["id", "n"])

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from spendlens.runtime import cut_lineage
 
 from .automaton import SuffixAutomaton
-from .words import Words, chunks, ragged, split_words, windows
+from .words import COUNT_BYTES, Words, chunks, mix, ragged, split_words, windows
 
 WINDOW = 13
 #: Passages in more documents than this, or than this share of them, are matched by automata.
@@ -57,7 +57,7 @@ def _common(docs: DataFrame) -> tuple[np.ndarray, int]:
     """Hashes of the common windows, and the bytes of all texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches):
+        for batch in chunks(batches, limit=COUNT_BYTES):
             ids, counts = np.unique(_windows(batch.column("text"))[2].view(np.int64), return_counts=True)
             often = counts > 2
             kinds = np.append(np.zeros(int(often.sum())), [1, 2]).astype(np.int32)
@@ -119,8 +119,8 @@ def _exchange(docs: DataFrame, common: np.ndarray, buckets: int) -> DataFrame:
     return docs.mapInArrow(run, "bucket int, windows binary, docs binary, counts binary")
 
 
-def _repeats(table: pa.Table) -> pa.Table:
-    """For each document, which of its windows in this bucket an earlier document holds."""
+def _repeats(table: pa.Table, parts: int) -> pa.Table:
+    """Windows of this bucket that an earlier document holds, packed by part of the documents."""
     column = lambda name, kind: np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
     low, docs, counts = column("windows", np.uint8).reshape(-1, 7), column("docs", np.int64), column("counts", np.int32)
     ids = np.zeros((len(low), 8), np.uint8)
@@ -131,13 +131,26 @@ def _repeats(table: pa.Table) -> pa.Table:
     order = np.argsort(ids)
     heads = np.flatnonzero(np.append(True, ids[order][1:] != ids[order][:-1]))
     first = np.minimum.reduceat(owner[order], heads)
-    repeated = np.zeros(len(ids), bool)
-    repeated[order] = owner[order] > np.repeat(first, np.diff(np.append(heads, len(ids))))
-    run = np.repeat(np.arange(len(counts)), counts)[repeated]
-    runs, starts = np.unique(run, return_index=True)
-    places = np.split(place[repeated].astype("<i4"), starts[1:]) if len(runs) else []
-    bucket = np.full(len(runs), table.column("bucket")[0].as_py(), np.int32)
-    return pa.table({"doc_id": docs[runs], "bucket": bucket, "places": pa.array([p.tobytes() for p in places], pa.binary())})
+    repeated = np.sort(order[owner[order] > np.repeat(first, np.diff(np.append(heads, len(ids))))])
+    owner, place = owner[repeated], place[repeated].astype(np.int32)
+    part = (mix(owner.astype(np.uint64)) % np.uint64(parts)).astype(np.int32)
+    order = np.argsort(part, kind="stable")
+    found, starts = np.unique(part[order], return_index=True)
+    pack = lambda values: pa.array([values[order][a:b].tobytes() for a, b in zip(starts, [*starts[1:], len(order)], strict=True)] if len(found) else [], pa.binary())
+    bucket = np.full(len(found), table.column("bucket")[0].as_py(), np.int32)
+    return pa.table({"part": found.astype(np.int32), "bucket": bucket, "docs": pack(owner), "places": pack(place)})
+
+
+def _by_document(table: pa.Table) -> pa.Table:
+    """One row for each document of a part, with its windows as (bucket, place)."""
+    rows = table.select(["bucket", "docs", "places"]).to_pylist()
+    docs = np.concatenate([np.frombuffer(r["docs"], np.int64) for r in rows])
+    places = np.concatenate([np.frombuffer(r["places"], np.int32) for r in rows])
+    buckets = np.repeat([r["bucket"] for r in rows], [len(r["places"]) // 4 for r in rows]).astype(np.int64)
+    order = np.argsort(docs, kind="stable")
+    found, starts = np.unique(docs[order], return_index=True)
+    packed = (buckets << 32 | places)[order]
+    return pa.table({"_doc": found, "_repeats": pa.array([packed[a:b].tobytes() for a, b in zip(starts, [*starts[1:], len(order)], strict=True)], pa.binary())})
 
 
 def _reference(docs: DataFrame, firsts: DataFrame) -> Shards:
@@ -204,8 +217,9 @@ def _kept(docs: DataFrame, column: str, digest: bool) -> DataFrame:
     common, size = _common(texts)
     buckets = 1 << max(4, (size >> 23).bit_length())
     shards = _reference(texts, _firsts(texts, common)) if len(common) else ()
-    repeats = _exchange(texts, common, buckets).groupBy("bucket").applyInArrow(_repeats, "doc_id long, bucket int, places binary")
-    repeats = repeats.groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_list(F.struct("bucket", "places")).alias("_repeats"))
+    parts = max(8, buckets >> 3)
+    packed = _exchange(texts, common, buckets).groupBy("bucket").applyInArrow(lambda table: _repeats(table, parts), "part int, bucket int, docs binary, places binary")
+    repeats = packed.groupBy("part").applyInArrow(_by_document, "_doc long, _repeats binary")
     given = docs.columns
     fields = [*given, "n_words", "n_removed", column]
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema) + f", n_words long, n_removed long, `{column}` string"
@@ -221,8 +235,8 @@ def _kept(docs: DataFrame, column: str, digest: bool) -> DataFrame:
                 if found:
                     own = ids[bounds[doc] : bounds[doc + 1]]
                     order, cuts = _order(own, common, buckets)
-                    places = np.concatenate([cuts[x["bucket"]] + np.frombuffer(x["places"], "<i4") for x in found])
-                    hits.append(starts[bounds[doc] + order[places]])
+                    packed = np.frombuffer(found, np.int64)
+                    hits.append(starts[bounds[doc] + order[cuts[packed >> 32] + (packed & 0xFFFFFFFF)]])
             hits = np.unique(np.concatenate(hits))
             np.add.at(gone, hits, 1)
             np.add.at(gone, hits + WINDOW, -1)

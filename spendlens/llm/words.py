@@ -14,7 +14,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 20
+#: For counts of what is common, which show only in larger samples.
+COUNT_BYTES = 4 << 20
 
 _U = np.uint64
 _STEP = _U(0x9E3779B97F4A7C15 | 2)  # odd, and 3 mod 4: neighbouring powers stay far apart
@@ -51,8 +53,8 @@ _cache: dict[str, np.ndarray] = {}
 
 def _power_table(name: str, base: np.uint64, n: int) -> np.ndarray:
     if len(_cache.get(name, ())) < n:
-        table = _powers(base, max(n, CHUNK_BYTES + 1))
-        if n > CHUNK_BYTES + 1:
+        table = _powers(base, max(n, COUNT_BYTES + 1))
+        if n > COUNT_BYTES + 1:
             return table
         _cache[name] = table
     return _cache[name][:n]
