@@ -109,3 +109,8 @@ def fixed(c: Column, decimals: int) -> Column:
 def sentence_case(text: Column) -> Column:
     """First character upper-cased, all others lower-cased."""
     return F.concat(F.upper(F.left(text, F.lit(1))), F.lower(F.substr(text, F.lit(2))))
+
+
+def stripped(text: Column) -> Column:
+    """Text without leading and trailing white space of any kind."""
+    return F.trim(text, F.lit(" \t\n\x0b\f\r"))

@@ -44,8 +44,14 @@ def feature_matrix_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     # customer has at least one present pair, so every customer gets a row.
     # Columns are never referenced by name afterwards: categories differing only
     # in case ("Books", "books") would be ambiguous to the case-insensitive resolver.
+    # Such names are numbered in order, as file formats refuse them too.
+    seen: dict[str, int] = {}
+    columns = []
+    for name in names:
+        seen[name.lower()] = seen.get(name.lower(), 0) + 1
+        columns.append(name if seen[name.lower()] == 1 else f"{name}__{seen[name.lower()]}")
     return keyed.groupBy("customer_id").agg(
-        *[F.coalesce(F.max(F.when(F.col("cell") == n, F.col("value"))), F.lit(0.0)).alias(n) for n in names]
+        *[F.coalesce(F.max(F.when(F.col("cell") == n, F.col("value"))), F.lit(0.0)).alias(c) for n, c in zip(names, columns, strict=True)]
     )
 
 

@@ -11,7 +11,6 @@ shuffle stage proves a side small; beyond the threshold the shuffle join stays.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,14 +20,14 @@ def shared_dir(spark: SparkSession) -> str:
     """Folder shared by all executors, taken from ``spark.checkpoint.dir``.
 
     Clusters name a shared checkpoint folder in that setting.  When it is
-    unset (a local session in a test, say) a private folder is created and
-    registered as the session's checkpoint folder.
+    unset, a folder in the session's warehouse takes its place, which all
+    executors share too.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
-        path = tempfile.mkdtemp(prefix="spendlens-")
+        path = f"{spark.conf.get('spark.sql.warehouse.dir')}/work"
         spark.sparkContext.setCheckpointDir(path)
         spark.conf.set("spark.checkpoint.dir", path)
     return path.rstrip("/")

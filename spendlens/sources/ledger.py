@@ -18,11 +18,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendlens.functions.columns import stripped
+
 CANONICAL_COLUMNS = ["customer_id", "category", "amount", "txn_ts", "txn_date"]
 
 
 def _trimmed(name: str) -> Column:
-    return F.trim(F.col(name))
+    return stripped(F.col(name))
 
 
 def _drop_reason(customer: Column, category: Column, amount: Column, ts: Column) -> Column:
@@ -64,8 +66,8 @@ def clean_ledger(raw: DataFrame) -> DataFrame:
         & F.col("transaction_date").isNotNull()
         & (F.col("total_spent") > 0)
         & ~F.isnan(amount)
-        & (F.trim(F.col("customer_id")) != "")
-        & (F.trim(F.col("category")) != "")
+        & (_trimmed("customer_id") != "")
+        & (_trimmed("category") != "")
     )
     return (
         raw.where(keep)

@@ -15,6 +15,8 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendlens.functions.columns import stripped
+
 # Ordered header aliases per canonical column (normalised: lower-case a-z0-9 only).
 # The first alias present in a header wins; among equal names the leftmost wins.
 CUSTOMER_ALIASES = ["customerid", "customer", "userid", "user", "accountid", "account", "clientid", "id"]
@@ -29,8 +31,9 @@ CANONICAL = [
     ("date_col", "transaction_date", DATE_ALIASES),
 ]
 
-# Comma separators outside double-quoted sections.
-_FIELD_SPLIT = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A field after its comma: quoted from end to end, or else everything up to the next
+# comma, stray quotes included.  No part is ever tried twice, so time is linear.
+_FIELD = r',("[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*+)'
 PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
 # Accepted date layouts: shape pattern and parse format.
 DATE_FORMATS = [
@@ -43,7 +46,7 @@ REJECT_REASONS = ["malformed", "bad_key", "bad_amount", "bad_date", "non_positiv
 
 def csv_fields(line: Column) -> Column:
     """Split one CSV record (comma separators, double-quote quoting) into unquoted fields."""
-    raw = F.split(line, _FIELD_SPLIT, -1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), F.lit(1))
     return F.transform(
         raw,
         lambda f: F.when(
@@ -94,7 +97,7 @@ def classify_records(lines: DataFrame, mapping: DataFrame) -> DataFrame:
     j = j.withColumn("f", f)
 
     def field(c: str) -> Column:
-        return F.trim(F.element_at(F.col("f"), F.col(c) + 1))
+        return stripped(F.try_element_at(F.col("f"), F.col(c) + 1))
 
     j = j.select(
         "upload_id",
