@@ -16,6 +16,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendlens.runtime import cut_lineage
+
 SPACES = "[ \\t\\n\\x0B\\f\\r]+"
 
 #: The most frequent function words of English, German, French and Spanish.
@@ -122,8 +124,13 @@ def judged(docs: DataFrame, base: tuple[Rule, ...] = BASE_RULES, rules: tuple[Ru
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
-    """The documents that pass every rule, with the columns they came with."""
-    return judged(docs.select(F.struct("*").alias("_row"), F.col("text"))).where("kept").select("_row.*")
+    """The documents that pass every rule, with the columns they came with.
+
+    Verdicts are stored before they filter: a filter pushed below the projections would
+    repeat their expressions many times over.
+    """
+    verdicts = judged(docs.select(F.struct("*").alias("_row"), F.col("text"))).select("_row", "kept")
+    return cut_lineage(verdicts, "quality").where("kept").select("_row.*")
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
