@@ -157,7 +157,7 @@ def serve_baseline(txns: DataFrame, config: DataFrame) -> DataFrame:
 def _hier_inputs(txns: DataFrame, config: DataFrame) -> DataFrame:
     p = pair_features(txns, config).select("*", _horizons())
     cat = category_ewma(txns, config).select("category", "horizon_days", "cat_ewma", "cat_total")
-    p = p.join(F.broadcast(cat), ["category", "horizon_days"], "left")
+    p = p.join(cat, ["category", "horizon_days"], "left")
     own = F.col("own_ewma") * F.col("horizon_days") / 30.0
     share = F.when(F.col("cat_total") > 0, F.col("pair_total") / F.col("cat_total")).otherwise(F.lit(0.0))
     s = F.col("n_txn") / (F.col("n_txn") + F.col("shrink_k"))

@@ -266,34 +266,22 @@ def budget_caps(txns: DataFrame, config: DataFrame, neighbors: DataFrame | None
 
 # ---- approximate neighbours ------------------------------------------------------------
 
+#: Centroids that every task holds at most.
+MAX_CENTROIDS = 16_384
 
-def _signatures(dim: int, n_tables: int, n_bits: int, seed: int):
-    """Arrow-batched kernel: vectors -> one (table, bucket) row per hash table (random hyperplanes)."""
-    planes = np.random.default_rng(seed).normal(size=(n_tables, n_bits, dim))
-    weights = (1 << np.arange(n_bits)).astype(np.int64)
+
+def _nearest_centroids(centroids: np.ndarray, probes: int):
+    """Arrow-batched kernel: every vector once for each of its ``probes`` nearest centroids."""
+    probes = min(probes, len(centroids))
 
     def run(batches):
         for pdf in batches:
-            if pdf.empty:
-                continue
-            v = np.vstack(pdf["vec"].to_numpy()).astype(np.float64)
-            norm = np.linalg.norm(v, axis=1, keepdims=True)
-            norm[norm == 0] = 1.0
-            u = v / norm - pdf["center"].iloc[0]
-            out = []
-            for t in range(n_tables):
-                bits = (u @ planes[t].T) > 0
-                out.append(
-                    pd.DataFrame(
-                        {
-                            "table": t,
-                            "bucket": bits.astype(np.int64) @ weights,
-                            "customer_id": pdf["customer_id"].to_numpy(),
-                            "vec": pdf["vec"].to_numpy(),
-                        }
-                    )
-                )
-            yield pd.concat(out, ignore_index=True)
+            for start in range(0, len(pdf), 1024):
+                part = pdf.iloc[start : start + 1024]
+                closeness = np.vstack(part["vec"].to_numpy()) @ centroids.T
+                near = np.argpartition(-closeness, probes - 1, axis=1)[:, :probes]
+                copies = part.loc[part.index.repeat(probes), ["customer_id", "vec"]]
+                yield copies.assign(bucket=near.ravel().astype(np.int64))[["bucket", "customer_id", "vec"]]
 
     return run
 
@@ -301,50 +289,41 @@ def _signatures(dim: int, n_tables: int, n_bits: int, seed: int):
 def approx_top_k(
     vecs: DataFrame,
     k: int = TOP_K,
-    n_tables: int = 12,
+    probes: int = 12,
     bucket_rows: int = 128,
     block_rows: int = BLOCK_ROWS,
-    seed: int = 7,
 ) -> DataFrame:
-    """Approximate top-k cosine neighbours by random-hyperplane hashing (SimHash banding).
-
-    Vectors are scaled to unit length and centred on the population's mean unit
-    vector, then hashed into ``n_tables`` tables of 2^b buckets (b chosen so a
-    bucket holds about ``bucket_rows`` vectors).  Candidates are the members of
-    a vector's buckets; their similarity is the exact cosine.  An oversized
-    bucket is split into blocks and compared block against block, so no task
-    holds more than two blocks.
+    """Approximate top-k cosine neighbours among customers that share a near centroid.
+
+    Centroids are the unit vectors of customers drawn by hash, one for every
+    ``bucket_rows`` customers, and each customer joins the buckets of its
+    ``probes`` nearest ones.  Buckets shrink in extent, not in number of members,
+    as the population grows, so the share of true neighbours found holds.  Beyond
+    ``MAX_CENTROIDS`` buckets gain members instead.  Similarities are exact
+    cosines.  An oversized bucket is split into blocks and compared block against
+    block, so no task holds more than two blocks.
     """
-    n = vecs.count()
-    dim = int(vecs.select(F.size("vec")).first()[0])
-    n_bits = max(1, math.ceil(math.log2(max(2.0, n / bucket_rows))))
-    unit = F.transform(
-        "vec",
-        lambda x: x / F.greatest(F.sqrt(F.aggregate("vec", F.lit(0.0), lambda a, y: a + y * y)), F.lit(1e-300)),
-    )
-    mean_unit = vecs.select(F.posexplode(unit).alias("i", "x")).groupBy("i").agg(F.avg("x").alias("m"))
-    center = mean_unit.agg(F.array_sort(F.collect_list(F.struct("i", "m"))).alias("c")).select(
-        F.transform("c", lambda e: e["m"]).alias("center")
-    )
-    with_c = vecs.crossJoin(F.broadcast(center))
-    hashed = with_c.mapInPandas(
-        _signatures(dim, n_tables, n_bits, seed),
-        schema="table int, bucket bigint, customer_id string, vec array<double>",
+    wanted = min(MAX_CENTROIDS, max(1, vecs.count() // bucket_rows))
+    drawn = vecs.orderBy(F.xxhash64("customer_id"), "customer_id").select("vec").limit(wanted).collect()
+    centroids = np.array([row["vec"] for row in drawn], np.float64).reshape(len(drawn), -1)
+    centroids = np.unique(centroids / np.maximum(np.linalg.norm(centroids, axis=1, keepdims=True), 1e-300), axis=0)
+    hashed = vecs.select("customer_id", "vec").mapInPandas(
+        _nearest_centroids(centroids, probes), schema="bucket bigint, customer_id string, vec array<double>"
     )
-    sizes = hashed.groupBy("table", "bucket").agg(F.count(F.lit(1)).alias("size"))
-    h = hashed.join(sizes, ["table", "bucket"]).withColumn(
+    sizes = hashed.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"))
+    h = hashed.join(sizes, ["bucket"]).withColumn(
         "nb", F.greatest(F.lit(1), F.ceil(F.col("size") / F.lit(block_rows))).cast("int")
     )
     blk = F.pmod(F.xxhash64("customer_id"), F.col("nb")).cast("int")
     left = h.select(
-        "table", "bucket", blk.alias("bi"), F.explode(F.sequence(F.lit(0), F.col("nb") - 1)).alias("bj"),
+        "bucket", blk.alias("bi"), F.explode(F.sequence(F.lit(0), F.col("nb") - 1)).alias("bj"),
         F.lit(0).alias("side"), "customer_id", "vec",
     )
     right = h.select(
-        "table", "bucket", F.explode(F.sequence(F.lit(0), F.col("nb") - 1)).alias("bi"), blk.alias("bj"),
+        "bucket", F.explode(F.sequence(F.lit(0), F.col("nb") - 1)).alias("bi"), blk.alias("bj"),
         F.lit(1).alias("side"), "customer_id", "vec",
     )
-    cand = left.unionByName(right).groupBy("table", "bucket", "bi", "bj").applyInPandas(
+    cand = left.unionByName(right).groupBy("bucket", "bi", "bj").applyInPandas(
         _block_topk(k, True), schema="customer_id string, neighbor_id string, similarity double"
     )
     best = cand.groupBy("customer_id", "neighbor_id").agg(F.max("similarity").alias("similarity"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
 from spendlens.operators import similarity as sim
 
@@ -59,7 +60,8 @@ def test_foreign_pool_without_self_exclusion(spark):
         assert [nid for _, nid in rows] == [nid for _, nid in want[cid]]
 
 
-def test_approximate_search_recall(spark):
+@pytest.mark.parametrize("bucket_rows", [128, 16])  # few and many buckets
+def test_approximate_search_recall(spark, bucket_rows):
     rng = np.random.default_rng(5)
     centers = rng.random((20, 16))
     vecs = np.vstack([c + rng.normal(0, 0.05, size=(40, 16)) for c in centers]).clip(0, None)
@@ -70,7 +72,7 @@ def test_approximate_search_recall(spark):
         exact.setdefault(r.customer_id, {})[r.neighbor_id] = r.similarity
     tenth = {c: min(v.values()) for c, v in exact.items()}
     found = {}
-    for r in sim.approx_top_k(df, k=10).collect():
+    for r in sim.approx_top_k(df, k=10, bucket_rows=bucket_rows).collect():
         found.setdefault(r.customer_id, []).append(r)
     shares = []
     for cid, nbrs in exact.items():
