@@ -52,11 +52,6 @@ def clip(c: Column, lo: float, hi: float) -> Column:
     return F.least(F.greatest(c, F.lit(lo)), F.lit(hi))
 
 
-def safe_div(num: Column, den: Column) -> Column:
-    """num / den, null when den is 0 or null."""
-    return num / F.nullif(den, F.lit(0))
-
-
 def health_grade(score: Column) -> Column:
     """Letter grade bands: A >= 80, B >= 65, C >= 50, D >= 35, else F."""
     return (

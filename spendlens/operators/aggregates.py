@@ -302,7 +302,3 @@ def winsorize_by_category(txns: DataFrame, caps: DataFrame) -> DataFrame:
         "txn_date",
         capped.alias("capped"),
     )
-
-
-def month_number(col: str = "month") -> F.Column:
-    return month_index(F.col(col))

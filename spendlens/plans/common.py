@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import functools
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +20,16 @@ WINDOW_DAYS = 13
 TARGET_DAYS = 31
 
 
+def stored(job: Callable[[SparkSession, str], DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
+    """Let ``job`` write its result as a table of its name in the shared folder and return that table."""
+
+    @functools.wraps(job)
+    def run(spark: SparkSession, data_dir: str) -> DataFrame:
+        return cut_lineage(job(spark, data_dir), job.__name__)
+
+    return run
+
+
 def clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean canonical ledger read from ``data_dir``."""
     return clean_ledger(tables.read_ledger(spark, data_dir))

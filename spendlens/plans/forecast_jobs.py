@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from spendlens.operators import aggregates as agg
 from spendlens.operators import backtest as bt
 from spendlens.operators import forecast as fc
-from spendlens.plans.common import clean, config, days, with_clean
+from spendlens.plans.common import clean, config, days, stored, with_clean
 
 EWMA_DECAY = 0.1
 
@@ -110,6 +110,7 @@ SELECT customer_id, category, horizon_days, greatest(0, point) AS forecasted_spe
 FROM ({inner})"""
 
 
+@stored
 def serve_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     return fc.serve_baseline(days(spark, data_dir), config(spark, data_dir))
 

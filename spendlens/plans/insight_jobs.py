@@ -12,7 +12,7 @@ from spendlens.operators import health as hl
 from spendlens.operators import iforest as ifo
 from spendlens.operators import peers as pr
 from spendlens.operators import similarity as sim
-from spendlens.plans.common import AS_OF, TARGET_DAYS, WINDOW_DAYS, days, config, with_clean
+from spendlens.plans.common import AS_OF, TARGET_DAYS, WINDOW_DAYS, clean, config, days, stored, with_clean
 from spendlens.plans.similarity_jobs import _CAPS_CTE, _FEATURE_CTE
 from spendlens.runtime import cut_lineage
 from spendlens.sources import tables
@@ -21,17 +21,18 @@ from spendlens.sources import tables
 
 
 def pace_projection(spark: SparkSession, data_dir: str) -> DataFrame:
-    return an.pace_projection(days(spark, data_dir), AS_OF, WINDOW_DAYS, TARGET_DAYS)
+    return an.pace_projection(clean(spark, data_dir), AS_OF, WINDOW_DAYS, TARGET_DAYS)
 
 
 def z_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    txns = days(spark, data_dir)
+    txns = clean(spark, data_dir)
     scored = an.z_scores(
         an.pace_projection(txns, AS_OF, WINDOW_DAYS, TARGET_DAYS), agg.hist_stats(txns, AS_OF, WINDOW_DAYS)
     )
     return scored.select("customer_id", "category", "projected_spend", "hist_mean", "hist_std", "z_score")
 
 
+@stored
 def pace_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     txns = days(spark, data_dir)
     caps = cut_lineage(sim.budget_caps(txns, config(spark, data_dir)))
@@ -92,6 +93,7 @@ def alerts_by_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     return an.alerts_by(pace_anomalies(spark, data_dir), "severity")
 
 
+@stored
 def alert_document(spark: SparkSession, data_dir: str) -> DataFrame:
     return an.alert_document(pace_anomalies(spark, data_dir), AS_OF, WINDOW_DAYS, TARGET_DAYS, False)
 
@@ -170,21 +172,23 @@ def _health_inputs(spark: SparkSession, data_dir: str):
 
 
 def spend_cv(spark: SparkSession, data_dir: str) -> DataFrame:
-    return hl.spend_cv(hl.customer_months(days(spark, data_dir), AS_OF))
+    return hl.spend_cv(hl.customer_months(clean(spark, data_dir), AS_OF))
 
 
 def mom_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
-    return hl.mom_volatility(hl.customer_months(days(spark, data_dir), AS_OF))
+    return hl.mom_volatility(hl.customer_months(clean(spark, data_dir), AS_OF))
 
 
 def avg_monthly_12m(spark: SparkSession, data_dir: str) -> DataFrame:
-    return hl.avg_monthly_12m(days(spark, data_dir), AS_OF)
+    return hl.avg_monthly_12m(clean(spark, data_dir), AS_OF)
 
 
+@stored
 def health_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return _health_inputs(spark, data_dir)[2]
 
 
+@stored
 def health_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return hl.health_scores(health_raw(spark, data_dir))
 
@@ -308,10 +312,12 @@ def _peers(spark: SparkSession, data_dir: str) -> DataFrame:
     return pr.peer_benchmarks(caps, pct)
 
 
+@stored
 def peer_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
     return _peers(spark, data_dir)
 
 
+@stored
 def peer_nested(spark: SparkSession, data_dir: str) -> DataFrame:
     return pr.peer_nested(_peers(spark, data_dir))
 

@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spendlens.operators import aggregates as agg
 from spendlens.operators import daily
-from spendlens.plans.common import AS_OF, WINDOW_DAYS, clean, with_clean
+from spendlens.plans.common import AS_OF, WINDOW_DAYS, clean, stored, with_clean
 from spendlens.sources import tables
 from spendlens.sources.ledger import ledger_load_report as _load_report
 
 TRAILING_DAYS = 90
 
 
+@stored
 def normalize_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean canonical rows (customer, category, amount, timestamp, date)."""
     return clean(spark, data_dir)
@@ -47,6 +48,7 @@ SELECT count(*) AS n_rows_in, count(*) FILTER (WHERE reason IS NULL) AS n_rows_o
 FROM r"""
 
 
+@stored
 def baseline_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return agg.baseline_summary(clean(spark, data_dir))
 

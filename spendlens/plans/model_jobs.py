@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spendlens.operators import forecast as fc
 from spendlens.operators import model_selection as ms
 from spendlens.operators import seasonal as ss
-from spendlens.plans.common import days, config
+from spendlens.plans.common import config, days, stored
 
 
 def seasonal_select(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,12 +18,14 @@ def seasonal_serve(spark: SparkSession, data_dir: str) -> DataFrame:
     return ss.seasonal_serve(days(spark, data_dir), config(spark, data_dir))
 
 
+@stored
 def serve_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     txns = days(spark, data_dir)
     cfg = config(spark, data_dir)
     return fc.serve_forecast(txns, cfg, ss.seasonal_serve(txns, cfg))
 
 
+@stored
 def backtest_select(spark: SparkSession, data_dir: str) -> DataFrame:
     return ms.backtest_select(days(spark, data_dir))
 

@@ -20,7 +20,7 @@ from spendlens.operators import health as hl
 from spendlens.operators import peers as pr
 from spendlens.operators import seasonal as ss
 from spendlens.operators import similarity as sim
-from spendlens.plans.common import AS_OF, TARGET_DAYS, WINDOW_DAYS, clean, config, days
+from spendlens.plans.common import AS_OF, TARGET_DAYS, WINDOW_DAYS, clean, config, days, stored
 from spendlens.runtime import cut_lineage, run_dir
 from spendlens.sources import tables
 from spendlens.sources.uploads import header_mapping, ingest_uploads, load_report, upload_rejects
@@ -139,6 +139,7 @@ def analyze_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     return w.summary()
 
 
+@stored
 def customer_view_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-customer nested view (summary, forecasts, caps, alerts, health) with its lookup bucket."""
     txns = days(spark, data_dir)

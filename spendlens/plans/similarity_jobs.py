@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.operators import similarity as sim
-from spendlens.plans.common import days, config, with_clean
+from spendlens.plans.common import config, days, stored, with_clean
 from spendlens.plans.forecast_jobs import _SERVE_CTE
 
 
@@ -63,6 +63,7 @@ def cf_neighbors_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return sim.cf_neighbors_approx(days(spark, data_dir), config(spark, data_dir))
 
 
+@stored
 def budget_caps(spark: SparkSession, data_dir: str) -> DataFrame:
     return sim.budget_caps(days(spark, data_dir), config(spark, data_dir))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlens.plans.common import clean
+from spendlens.plans.common import clean, stored
 from spendlens.sources import tables
 from spendlens.sources import uploads as up
 
@@ -15,14 +15,17 @@ def header_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     return m.select("upload_id", "customer_col", "category_col", "amount_col", "date_col", "error")
 
 
+@stored
 def ingest_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     return up.ingest_uploads(tables.read_upload_lines(spark, data_dir))
 
 
+@stored
 def upload_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return up.upload_rejects(tables.read_upload_lines(spark, data_dir))
 
 
+@stored
 def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return up.load_report(tables.read_upload_lines(spark, data_dir))
 
