@@ -166,9 +166,6 @@ class ByteBPE:
         self.sizes = np.array([len(t) for t in tokens], np.int64)
         self.at = np.cumsum(self.sizes) - self.sizes
         self.single = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
-        pairs = {(ranks[t[:i]] << 32) | ranks[t[i:]]: r for t, r in ranks.items() for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks}
-        self.pairs = np.array(sorted(pairs), np.int64)
-        self.merged = np.array([pairs[p] for p in self.pairs.tolist()], np.int64)
         self.none = np.int64(len(tokens))
         self.cache = PieceCache(self._encode_new)
 
@@ -179,11 +176,20 @@ class ByteBPE:
         with open(path, "rb") as file:
             return cls({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)})
 
+    @functools.cached_property
+    def merges(self) -> tuple[np.ndarray, np.ndarray]:
+        """All pairs of tokens that join, sorted, and what each makes; only encoding needs them."""
+        ranks = self.ranks
+        pairs = {(ranks[t[:i]] << 32) | ranks[t[i:]]: r for t, r in ranks.items() for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks}
+        keys = np.array(sorted(pairs), np.int64)
+        return keys, np.array([pairs[p] for p in keys.tolist()], np.int64)
+
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank of joined neighbours; ``none`` where they don't join."""
+        pairs, merged = self.merges
         pair = (left << 32) | right
-        where = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
-        return np.where(self.pairs[where] == pair, self.merged[where], self.none)
+        where = np.minimum(np.searchsorted(pairs, pair), len(pairs) - 1)
+        return np.where(pairs[where] == pair, merged[where], self.none)
 
     def _merge_rows(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Merge rows of equally many tokens, each time the leftmost pair of lowest rank."""

@@ -68,64 +68,74 @@ def assemble(bpe: ByteBPE, roles: list[str], texts: list[str]) -> tuple[np.ndarr
     return out, np.cumsum(edges[:-1]) > 0, starts[turns]
 
 
-def formatted(turns: DataFrame, path: str) -> DataFrame:
-    """``conv_id``, ``ids`` and ``loss_mask`` of every turn; each conversation's turns follow each other."""
+def format_batches(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
+    """``conv_id``, ``ids`` and ``loss_mask`` of every turn."""
+    bpe = ByteBPE.load(path)
+    for batch in chunks(batches):
+        column = lambda name: pc.fill_null(batch.column(name), "").to_pylist()
+        ids, mask, bounds = assemble(bpe, column("role"), column("text"))
+        lists = [pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(x)) for x in (ids.astype(np.int32), mask)]
+        yield pa.RecordBatch.from_arrays([batch.column("conv_id"), *lists], ["conv_id", "ids", "loss_mask"])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = ByteBPE.load(path)
-        for batch in chunks(batches):
-            column = lambda name: pc.fill_null(batch.column(name), "").to_pylist()
-            ids, mask, bounds = assemble(bpe, column("role"), column("text"))
-            lists = [pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(x)) for x in (ids.astype(np.int32), mask)]
-            yield pa.RecordBatch.from_arrays([batch.column("conv_id"), *lists], ["conv_id", "ids", "loss_mask"])
 
-    ordered = turns.select("conv_id", "turn", "role", "text").repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")
-    return ordered.mapInArrow(run, "conv_id long, ids array<int>, loss_mask array<boolean>")
+def _in_order(turns: DataFrame) -> DataFrame:
+    return turns.select("conv_id", "turn", "role", "text").repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")
 
 
-def read_turn(bpe: ByteBPE, ids: np.ndarray, mask: np.ndarray) -> tuple[str, str, str, int]:
-    """Role, text, text under the loss mask, and the characters of the text form."""
-    first = len(bpe.sizes)
-    decode = lambda part: bpe.decode(part, np.array([0, len(part)]))[0].tobytes().decode()
-    control = np.flatnonzero(ids >= first)
-    codes = (ids[control] - first).tolist()
-    parts = [decode(ids[a + 1 : b]) for a, b in zip(control[:-1], control[1:], strict=True)]
-    role = unescape(parts[0]) if codes[0] == NAMED else next(r for r, frame in FRAMES.items() if frame[0] == codes[0])
-    size = sum(map(len, parts)) + sum(len(CONTROLS[c]) for c in codes)
-    return role, unescape(parts[-1]), unescape(decode(ids[mask])), size
+def formatted(turns: DataFrame, path: str) -> DataFrame:
+    """Formatted turns as :func:`format_batches` gives them; each conversation's turns follow each other."""
+    return _in_order(turns).mapInArrow(lambda batches: format_batches(batches, path), "conv_id long, ids array<int>, loss_mask array<boolean>")
 
 
-def digests(formatted_turns: DataFrame, path: str) -> DataFrame:
+def read_turns(bpe: ByteBPE, ids: np.ndarray, mask: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[str, str, str, int]]:
+    """Of every turn: role, text, text under the loss mask, and the characters of the text form."""
+    first = len(bpe.sizes)
+    control = np.flatnonzero(ids >= first)
+    spoken = np.append(0, np.cumsum(ids < first))
+    data, at = bpe.decode(ids[ids < first], spoken[np.append(control, len(ids))])
+    data, at, codes = data.tobytes(), at.tolist(), (ids[control] - first).tolist()
+    loss, loss_at = bpe.decode(ids[mask], np.append(0, np.cumsum(mask))[bounds])
+    loss, loss_at = loss.tobytes(), loss_at.tolist()
+    starts = {frame[0]: role for role, frame in FRAMES.items()}
+    turns = np.searchsorted(control, bounds).tolist()
+    for turn, (a, b) in enumerate(zip(turns[:-1], turns[1:], strict=True)):
+        parts = [data[at[i] : at[i + 1]].decode() for i in range(a, b - 1)]  # between one control id and the next
+        role = unescape(parts[0]) if codes[a] == NAMED else starts[codes[a]]
+        size = sum(map(len, parts)) + sum(len(CONTROLS[c]) for c in codes[a:b])
+        yield role, unescape(parts[-1]), unescape(loss[loss_at[turn] : loss_at[turn + 1]].decode()), size
+
+
+def digest_batches(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
     """Read formatted conversations back and digest their turns and what the loss covers."""
     names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = ByteBPE.load(path)
-        current: list[Any] = []
-
-        def closed() -> list[Any]:
-            return [x.hexdigest() if hasattr(x, "hexdigest") else x for x in current]
-
-        for batch in batches:
-            rows = []
-            lists = [batch.column(name) for name in ("ids", "loss_mask")]
-            bounds = lists[0].offsets.to_numpy()
-            ids, mask = (x.values.to_numpy(zero_copy_only=False) for x in lists)
-            for row, conv in enumerate(batch.column("conv_id").to_pylist()):
-                if not current or current[0] != conv:
-                    rows += [closed()] if current else []
-                    current = [conv, 0, hashlib.sha256(), 0, hashlib.sha256(), 0]
-                turn = slice(bounds[row], bounds[row + 1])
-                role, text, loss, size = read_turn(bpe, ids[turn], mask[turn])
-                current[2].update(f"{role}\n{text}\n".encode())
-                current[4].update(loss.encode())
-                current[1] += 1
-                current[3] += len(loss)
-                current[5] += size
-            if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows, strict=True)], names)
-        if current:
-            yield pa.RecordBatch.from_arrays([pa.array([x]) for x in closed()], names)
-
+    bpe = ByteBPE.load(path)
+    current: list[Any] = []
+
+    def closed() -> list[Any]:
+        return [x.hexdigest() if hasattr(x, "hexdigest") else x for x in current]
+
+    for batch in batches:
+        rows = []
+        lists = [batch.column(name) for name in ("ids", "loss_mask")]
+        bounds = lists[0].offsets.to_numpy()
+        ids, mask = (x.values.to_numpy(zero_copy_only=False)[bounds[0] : bounds[-1]] for x in lists)
+        turns = read_turns(bpe, ids, mask, bounds - bounds[0])
+        for conv, (role, text, loss, size) in zip(batch.column("conv_id").to_pylist(), turns, strict=True):
+            if not current or current[0] != conv:
+                rows += [closed()] if current else []
+                current = [conv, 0, hashlib.sha256(), 0, hashlib.sha256(), 0]
+            current[2].update(f"{role}\n{text}\n".encode())
+            current[4].update(loss.encode())
+            current[1] += 1
+            current[3] += len(loss)
+            current[5] += size
+        if rows:
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows, strict=True)], names)
+    if current:
+        yield pa.RecordBatch.from_arrays([pa.array([x]) for x in closed()], names)
+
+
+def digests(turns: DataFrame, path: str) -> DataFrame:
+    """Format conversations, read the ids back and digest them, in the same task."""
     schema = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
-    return formatted_turns.mapInArrow(run, schema)
+    return _in_order(turns).mapInArrow(lambda batches: digest_batches(format_batches(batches, path), path), schema)

@@ -60,9 +60,8 @@ def test_chat_text_is_escaped_and_read_back(odd_strings):
     texts = [t or "" for t in odd_strings[:600]]  # made-up turns, many with control strings
     roles = [("user", "assistant", "", "system [INST]")[i % 4] for i in range(len(texts))]
     ids, mask, bounds = chat.assemble(bpe, roles, texts)
-    for i, (role, text) in enumerate(zip(roles, texts)):
-        part = slice(bounds[i], bounds[i + 1])
-        assert chat.read_turn(bpe, ids[part], mask[part])[:3] == (role, text, text if role == "assistant" else "")
+    back = list(chat.read_turns(bpe, ids, mask, bounds))
+    assert [turn[:3] for turn in back] == [(role, text, text if role == "assistant" else "") for role, text in zip(roles, texts)]
     assert not any(c in chat.escape("".join(chat.CONTROLS)) for c in chat.CONTROLS)
 
 
