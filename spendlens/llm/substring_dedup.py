@@ -249,7 +249,8 @@ def _kept(docs: DataFrame, column: str, digest: bool) -> DataFrame:
             removed = np.diff(np.append(0, np.cumsum(~keep))[words.first])
             yield pa.RecordBatch.from_arrays([*(batch.column(name) for name in given), pa.array(words.counts), pa.array(removed), pa.array(out)], fields)
 
-    joined = docs.join(repeats, F.col("doc_id") == F.col("_doc"), "left").drop("_doc")
+    # repeats grow with the documents: both meet by shuffle at every size
+    joined = docs.join(repeats.hint("merge"), F.col("doc_id") == F.col("_doc"), "left").drop("_doc")
     return joined.mapInArrow(run, schema)
 
 
@@ -261,7 +262,7 @@ def removal_report(docs: DataFrame) -> DataFrame:
 def without_repeats(docs: DataFrame) -> DataFrame:
     """The documents with repeated passages cut out of their text; a text that loses nothing stays as it is."""
     columns = docs.columns
-    out = _kept(docs.select("doc_id", "text", F.struct(*columns).alias("_row")), "_kept", False)
+    out = _kept(docs.select("doc_id", "text", F.struct(*(c for c in columns if c != "text")).alias("_row")), "_kept", False)
     text = F.when(F.col("n_removed") > 0, F.col("_kept")).otherwise(F.col("text")).alias("text")
     return out.select(*(text if c == "text" else F.col("_row")[c].alias(c) for c in columns))
 
