@@ -57,12 +57,24 @@ def _common(docs: DataFrame) -> tuple[np.ndarray, int]:
     """Hashes of the common windows, and the bytes of all texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches, limit=COUNT_BYTES):
-            ids, counts = np.unique(_windows(batch.column("text"))[2].view(np.int64), return_counts=True)
-            often = counts > 2
-            kinds = np.append(np.zeros(int(often.sum())), [1, 2]).astype(np.int32)
-            columns = [kinds, np.append(ids[often], [0, 0]), np.append(counts[often], [len(batch), batch.column("text").nbytes])]
-            yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], ["kind", "id", "n"])
+        held: list[np.ndarray] = []
+        texts = size = 0
+
+        def often() -> pa.RecordBatch:
+            ids, counts = np.unique(np.concatenate(held).view(np.int64), return_counts=True)
+            common = counts > 2
+            kinds = np.append(np.zeros(int(common.sum())), [1, 2]).astype(np.int32)
+            columns = [kinds, np.append(ids[common], [0, 0]), np.append(counts[common], [texts, size])]
+            return pa.RecordBatch.from_arrays([*map(pa.array, columns)], ["kind", "id", "n"])
+
+        for batch in chunks(batches):  # hashing takes many times a text's size, its windows little
+            held.append(_windows(batch.column("text"))[2])
+            texts, size = texts + len(batch), size + batch.column("text").nbytes
+            if size >= COUNT_BYTES:
+                yield often()
+                held, texts, size = [], 0, 0
+        if held:
+            yield often()
 
     counts = docs.select("text").mapInArrow(count, "kind int, id long, n long").groupBy("kind", "id").agg(F.sum("n").alias("n"))
     counts = cut_lineage(counts, "window_counts")
