@@ -1,13 +1,14 @@
 """Log-likelihood of documents under a recurrent model and under plain word counts.
 
-The commonest words are the recurrent model's vocabulary.  All other words are one
-token to it, shared out by how often each occurs in the training documents, so every
+The commonest words are the recurrent model's vocabulary, which grows with the square
+root of the training text.  All other words are one token to it, shared out by how often each occurs in the training documents, so every
 text has a proper probability.  Word counts cover all training documents: words go to
 the task of their bucket, packed by chunk of documents, and what comes back is one
 number for each document, never a vocabulary.
 
-The recurrent weights are fitted on at most ``SAMPLE`` training documents.  A null or
-empty text is its end token alone.
+The recurrent weights are fitted on all training documents: from a common start, each
+task trains a copy on its own documents, and the copies' mean is where the next pass
+starts.  A null or empty text is its end token alone.
 """
 
 from __future__ import annotations
@@ -22,10 +23,16 @@ from pyspark.sql import functions as F
 
 from spendlens.runtime import cut_lineage
 
-from .recurrent import CLASSES, END, MEMBERS, RARE, GatedModel
+from .recurrent import END, RARE, GatedModel, Moments
 from .words import COUNT_BYTES, Words, chunks, mix, split_words
 
-SAMPLE = 2_000
+#: Documents that the common start is trained on, before all documents are read.
+FIRST = 2_000
+PASSES = 2
+#: Words that are in the vocabulary at any size if they occur more than twice; a word that occurs sqrt(all words) / SPREAD times always is.
+LEAST_WORDS, SPREAD = 1_022, 8
+#: Weights that are averaged in one piece.
+PIECE = 1 << 14
 SMOOTHING = 0.1
 #: Tokens that one call of the recurrent model reads side by side.
 READ_TOKENS = 2_000_000
@@ -40,15 +47,17 @@ def _slots(words: Words, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return np.where(vocabulary[at] == hashes, at + 2, RARE), hashes
 
 
-def _commonest(docs: DataFrame, size: int) -> np.ndarray:
+def _commonest(docs: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches, limit=COUNT_BYTES):
             ids, counts = np.unique(split_words(batch.column("text")).hashes(fold_case=True).view(np.int64), return_counts=True)
-            often = counts > 2
-            yield pa.RecordBatch.from_arrays([pa.array(ids[often]), pa.array(counts[often])], ["id", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(counts)], ["id", "n"])
 
-    top = docs.select("text").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "id").limit(size)
-    return np.sort(np.array([row["id"] for row in top.collect()], np.int64).view(np.uint64))
+    counts = cut_lineage(docs.select("text").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")), "word_counts")
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    least = counts.where("n > 2").orderBy(F.desc("n")).limit(LEAST_WORDS).agg(F.min("n")).first()[0] or 3
+    often = counts.where(F.col("n") >= max(3, min(least, math.sqrt(total) / SPREAD)))
+    return np.sort(often.select("id").toPandas()["id"].to_numpy(np.int64).view(np.uint64))
 
 
 def _token_counts(docs: DataFrame, vocabulary: np.ndarray) -> tuple[np.ndarray, int]:
@@ -123,18 +132,52 @@ def _chunk_sums(table: pa.Table) -> pa.Table:
     return pa.table({"doc_id": docs, "rare_log": add("logs"), "rare_known": add("known").astype(np.int64), "distinct": distinct})
 
 
-def _fit(docs: DataFrame, vocabulary: np.ndarray) -> GatedModel:
-    chosen = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE)
+def _stream(batch: pa.RecordBatch, vocabulary: np.ndarray) -> np.ndarray:
+    """Tokens of all texts, each followed by END."""
+    words = split_words(batch.column("text"))
+    return np.insert(_slots(words, vocabulary)[0], words.first[1:], END)
+
+
+def _trained(docs: DataFrame, vocabulary: np.ndarray, model: GatedModel, passes: int = 1) -> GatedModel:
+    """The mean, by tokens read, of the copies that the tasks train on their documents."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, moments, held, read = model.with_weights(model.flat()), Moments(), [], 0
+
+        def learn() -> int:
+            tokens = np.concatenate(held)
+            held.clear()
+            for _ in range(passes):
+                own.train(tokens, moments)
+            return len(tokens)
+
         for batch in chunks(batches):
-            words = split_words(batch.column("text"))
-            tokens = np.insert(_slots(words, vocabulary)[0], words.first[1:], END)
-            yield pa.RecordBatch.from_arrays([pa.array([tokens.astype(np.int16).tobytes()], pa.binary())], ["tokens"])
+            held.append(_stream(batch, vocabulary))
+            if sum(map(len, held)) > READ_TOKENS:
+                read += learn()
+        if held:
+            read += learn()
+        if read:
+            weights = own.flat()
+            pieces = [weights[at : at + PIECE].tobytes() for at in range(0, len(weights), PIECE)]
+            yield pa.RecordBatch.from_arrays([pa.array(range(len(pieces)), pa.int32()), pa.array([read] * len(pieces), pa.int64()), pa.array(pieces, pa.binary())], ["piece", "read", "weights"])
+
+    def mean(table: pa.Table) -> pa.Table:
+        read = table.column("read").to_numpy()
+        total = sum(n * np.frombuffer(x.as_py(), np.float32).astype(np.float64) for n, x in zip(read, table.column("weights"), strict=True))
+        return pa.table({"piece": table.column("piece")[:1], "weights": pa.array([(total / read.sum()).astype(np.float32).tobytes()], pa.binary())})
+
+    copies = docs.select("text").mapInArrow(run, "piece int, read long, weights binary")
+    pieces = sorted(copies.groupBy("piece").applyInArrow(mean, "piece int, weights binary").collect())
+    return model.with_weights(np.frombuffer(b"".join(r["weights"] for r in pieces), np.float32)) if pieces else model
 
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text").mapInArrow(run, "tokens binary").collect()
-    model = GatedModel.fresh()
-    model.train(np.concatenate([np.zeros(1, np.int64), *(np.frombuffer(r["tokens"], np.int16) for r in rows)]).astype(np.int64))
+
+def _fit(docs: DataFrame, vocabulary: np.ndarray) -> GatedModel:
+    chosen = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(FIRST)
+    first = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").repartition(1)
+    model = _trained(first, vocabulary, GatedModel.fresh(len(vocabulary) + 2), PASSES)
+    for _ in range(PASSES):
+        model = _trained(docs, vocabulary, model)
     return model
 
 
@@ -173,7 +216,7 @@ def scored(docs: DataFrame, held_out: F.Column) -> DataFrame:
     """Score every text; learn from the documents for which ``held_out`` is false."""
     docs = docs.select("doc_id", "text", held_out.alias("held_out"))
     training = docs.where("not held_out")
-    vocabulary = _commonest(training, CLASSES * MEMBERS - 2)
+    vocabulary = _commonest(training)
     counts, size = _token_counts(training, vocabulary)
     model = _fit(training, vocabulary)
     buckets = 1 << max(4, (size >> 25).bit_length())

@@ -9,11 +9,12 @@ on, in training as in scoring, so a word is scored given the whole text before i
 from __future__ import annotations
 
 import heapq
-from dataclasses import dataclass
+import math
+from dataclasses import dataclass, field
 
 import numpy as np
 
-CLASSES, MEMBERS, STATE, SPAN = 16, 64, 32, 32
+STATE, SPAN = 32, 32
 END, RARE = 0, 1  # tokens: a text's end, and any word outside the vocabulary
 
 
@@ -26,16 +27,35 @@ def _softmax(x: np.ndarray) -> np.ndarray:
     return x / x.sum(1, keepdims=True)
 
 
+@dataclass
+class Moments:
+    """Running means of slopes and of their squares, by which training scales its steps."""
+
+    mean: dict[str, np.ndarray] = field(default_factory=dict)
+    square: dict[str, np.ndarray] = field(default_factory=dict)
+    time: int = 0
+
+
 @dataclass
 class GatedModel:
     weights: dict[str, np.ndarray]
 
     @classmethod
-    def fresh(cls, seed: int = 7) -> GatedModel:
-        random = np.random.default_rng(seed)
-        shapes = {"input": (CLASSES * MEMBERS, 3 * STATE), "state": (STATE, 3 * STATE), "kind": (STATE + 1, CLASSES), "member": (CLASSES, STATE + 1, MEMBERS)}
+    def fresh(cls, tokens: int, seed: int = 7) -> GatedModel:
+        """Random weights for that many tokens, in about as many classes as each has members."""
+        random, members = np.random.default_rng(seed), math.isqrt(max(tokens, 2) - 1) + 1
+        classes = -(-tokens // members)
+        shapes = {"input": (classes * members, 3 * STATE), "state": (STATE, 3 * STATE), "kind": (STATE + 1, classes), "member": (classes, STATE + 1, members)}
         return cls({name: random.normal(0, 0.1, shape).astype(np.float32) for name, shape in shapes.items()})
 
+    def flat(self) -> np.ndarray:
+        return np.concatenate([v.ravel() for v in self.weights.values()])
+
+    def with_weights(self, flat: np.ndarray) -> GatedModel:
+        """A model of the same shape with other weights, in the order of :meth:`flat`."""
+        cuts = np.cumsum([v.size for v in self.weights.values()])[:-1]
+        return GatedModel({k: part.reshape(v.shape).astype(np.float32) for (k, v), part in zip(self.weights.items(), np.split(flat, cuts), strict=True)})
+
     def step(self, tokens: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
         state = state * (tokens != END)[:, None]
         given, own = self.weights["input"][tokens], state @ self.weights["state"]
@@ -47,7 +67,8 @@ class GatedModel:
     def outputs(self, states: np.ndarray, targets: np.ndarray, gradient: dict[str, np.ndarray] | None = None) -> tuple[np.ndarray, np.ndarray | None]:
         """Log-probability of each target given its state; with ``gradient``, also the loss's slope by state."""
         rows = np.concatenate([states, np.ones((len(states), 1), np.float32)], 1)
-        kinds, slope = targets // MEMBERS, None
+        classes, _, members = self.weights["member"].shape
+        kinds, slope = targets // members, None
         chance = _softmax(rows @ self.weights["kind"])
         logs = np.log(chance[np.arange(len(rows)), kinds])
         if gradient is not None:
@@ -55,10 +76,10 @@ class GatedModel:
             gradient["kind"] += rows.T @ chance
             slope = chance @ self.weights["kind"].T
         order = np.argsort(kinds, kind="stable")
-        cuts = np.searchsorted(kinds[order], np.arange(CLASSES + 1))
+        cuts = np.searchsorted(kinds[order], np.arange(classes + 1))
         for kind in np.flatnonzero(np.diff(cuts)):
             there = order[cuts[kind] : cuts[kind + 1]]
-            inside, member = _softmax(rows[there] @ self.weights["member"][kind]), targets[there] % MEMBERS
+            inside, member = _softmax(rows[there] @ self.weights["member"][kind]), targets[there] % members
             logs[there] += np.log(inside[np.arange(len(there)), member])
             if gradient is not None:
                 inside[np.arange(len(there)), member] -= 1
@@ -66,40 +87,47 @@ class GatedModel:
                 slope[there] += inside @ self.weights["member"][kind].T
         return logs, None if slope is None else slope[:, :-1]
 
-    def train(self, tokens: np.ndarray, lanes: int = 64, passes: int = 2, rate: float = 0.01) -> None:
-        """Adam on truncated windows of the token stream, cut into lanes that are read side by side."""
-        steps = (len(tokens) - 1) // lanes
-        if steps < 1:
-            return
-        inputs, targets = tokens[: steps * lanes].reshape(lanes, steps).T, tokens[1 : steps * lanes + 1].reshape(lanes, steps).T
-        mean, square = ({k: np.zeros_like(v) for k, v in self.weights.items()} for _ in range(2))
-        time = 0
-        for _ in range(passes):
-            state = np.zeros((lanes, STATE), np.float32)
-            for start in range(0, steps, SPAN):
-                window, wanted = inputs[start : start + SPAN], targets[start : start + SPAN]
-                trace = []
-                for row in window:
-                    trace.append(self.step(row, state))
-                    state = trace[-1][0]
-                gradient = {k: np.zeros_like(v) for k, v in self.weights.items()}
-                _, slopes = self.outputs(np.concatenate([t[0] for t in trace]), wanted.ravel(), gradient)
-                slopes, back = slopes.reshape(len(window), lanes, STATE), np.zeros((lanes, STATE), np.float32)
-                for at in range(len(window) - 1, -1, -1):
-                    _, before, own, keep, reset, fresh = trace[at]
-                    back = back + slopes[at]
-                    new = back * (1 - keep) * (1 - fresh**2)
-                    gates = np.concatenate([back * (before - fresh) * keep * (1 - keep), new * own[:, 2 * STATE :] * reset * (1 - reset)], 1)
-                    np.add.at(gradient["input"], window[at], np.concatenate([gates, new], 1))
-                    inner = np.concatenate([gates, new * reset], 1)
-                    gradient["state"] += before.T @ inner
-                    back = (back * keep + inner @ self.weights["state"].T) * (window[at] != END)[:, None]
-                time += 1
-                for name, slope in gradient.items():
-                    slope = np.clip(slope / window.size, -1, 1)
-                    mean[name] += 0.1 * (slope - mean[name])
-                    square[name] += 0.01 * (slope**2 - square[name])
-                    self.weights[name] -= rate * (mean[name] / (1 - 0.9**time)) / (np.sqrt(square[name] / (1 - 0.99**time)) + 1e-6)
+    def train(self, tokens: np.ndarray, moments: Moments, lanes: int = 64, rate: float = 0.01) -> None:
+        """Adam on truncated windows of whole texts, each with its END, cut into lanes that are read side by side.
+
+        The lanes' last places are filled from the start of ``tokens``, so every token is learnt.
+        """
+        lanes = min(lanes, max(1, len(tokens) // SPAN))
+        steps = -(-len(tokens) // lanes)
+        inputs, targets = (np.resize(x, steps * lanes).reshape(lanes, steps).T for x in (np.roll(tokens, 1), tokens))
+        if not moments.mean:
+            moments.mean, moments.square = ({k: np.zeros_like(v) for k, v in self.weights.items()} for _ in range(2))
+        state = np.zeros((lanes, STATE), np.float32)
+        for start in range(0, steps, SPAN):
+            window, wanted = inputs[start : start + SPAN], targets[start : start + SPAN]
+            trace = []
+            for row in window:
+                trace.append(self.step(row, state))
+                state = trace[-1][0]
+            gradient = {k: np.zeros_like(v) for k, v in self.weights.items() if k != "input"}
+            _, slopes = self.outputs(np.concatenate([t[0] for t in trace]), wanted.ravel(), gradient)
+            slopes, back = slopes.reshape(len(window), lanes, STATE), np.zeros((lanes, STATE), np.float32)
+            given = np.empty((len(window), lanes, 3 * STATE), np.float32)
+            for at in range(len(window) - 1, -1, -1):
+                _, before, own, keep, reset, fresh = trace[at]
+                back = back + slopes[at]
+                new = back * (1 - keep) * (1 - fresh**2)
+                gates = np.concatenate([back * (before - fresh) * keep * (1 - keep), new * own[:, 2 * STATE :] * reset * (1 - reset)], 1)
+                given[at] = np.concatenate([gates, new], 1)
+                inner = np.concatenate([gates, new * reset], 1)
+                gradient["state"] += before.T @ inner
+                back = (back * keep + inner @ self.weights["state"].T) * (window[at] != END)[:, None]
+            order = np.argsort(window.ravel(), kind="stable")
+            read, heads = np.unique(window.ravel()[order], return_index=True)
+            gradient["input"] = np.add.reduceat(given.reshape(-1, 3 * STATE)[order], heads)
+            moments.time += 1
+            for name, slope in gradient.items():
+                rows = read if name == "input" else slice(None)  # words that were not read stay as they are
+                slope = np.clip(slope / window.size, -1, 1)
+                mean, square = moments.mean[name][rows], moments.square[name][rows]
+                mean, square = mean + 0.1 * (slope - mean), square + 0.01 * (slope**2 - square)
+                moments.mean[name][rows], moments.square[name][rows] = mean, square
+                self.weights[name][rows] -= rate * (mean / (1 - 0.9**moments.time)) / (np.sqrt(square / (1 - 0.99**moments.time)) + 1e-6)
 
     def score(self, tokens: np.ndarray, bounds: np.ndarray, lanes: int = 256) -> np.ndarray:
         """Natural log-probability of each text; ``bounds`` cut ``tokens``, and each text ends with END."""

@@ -66,3 +66,18 @@ def test_language_model(table, texts):
         base = sum(math.log10((counts[w] + 0.1) / (total + 0.1 * (len(counts) + 1))) for w in own[row.doc_id])
         assert (row.n_tokens, row.n_known, row.train_tokens) == (len(own[row.doc_id]), sum(w in counts for w in own[row.doc_id]), total)
         assert math.isclose(row.base_score, base, rel_tol=1e-9) and -math.inf < row.score < 0
+
+
+def test_language_model_learns_word_order_from_all_documents(spark, table):
+    """Made-up texts with equal word counts: only documents late in hash order differ in the order of their words."""
+    ids = [r.id for r in spark.range(1, 2_601).orderBy(F.xxhash64("id"), "id").collect()]
+    scores = []
+    for phrase in ("x y z ", "z y x "):
+        docs = table({0: "x y z " * 20} | dict.fromkeys(ids[:2_000], "one two") | dict.fromkeys(ids[2_000:], phrase * 100))
+        scores.append(language_model.scored(docs, F.col("doc_id") == 0).where("doc_id = 0").first().score)
+    assert scores[0] > scores[1] + 1
+
+
+def test_vocabulary_grows_with_the_text(table):
+    docs = table({k: " ".join(f"w{i}" for i in range(3_000)) for k in range(50)})
+    assert len(language_model._commonest(docs)) == 3_000
