@@ -4,9 +4,10 @@ Common words anchor the signatures: each is followed by the next two content wor
 the three make one signature.  Edits elsewhere leave a signature as it is, and lists,
 menus and headings, which have few common words, hardly count.
 
-A fingerprint holds the sorted set of 32-bit signatures as hexadecimal text.  A text
-with few signatures adds its pairs of neighbouring words, or else all its bytes; null and empty texts have
-the empty fingerprint.  Equal texts have equal fingerprints.
+A fingerprint holds the sorted set of 32-bit signatures as hexadecimal text.  Every text
+adds its pairs of neighbouring words, so that texts with few common words can be compared
+too, and always by the same rule.  A text without any adds all its bytes; null and empty
+texts have the empty fingerprint.  Equal texts have equal fingerprints.
 """
 
 from __future__ import annotations
@@ -21,8 +22,6 @@ from .quality import STOP_WORDS
 from .words import IN_TERM, chunks, mix, slice_hashes, split_words, windows
 
 CHAIN = 2
-#: Texts with fewer signatures than this add their word pairs.
-FEW = 8
 
 
 def _anchors() -> np.ndarray:
@@ -46,8 +45,7 @@ def signature_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     inside = doc[content[after + CHAIN - 1]] == doc[anchors]
     anchors, after = anchors[inside], after[inside]
     signatures, owner = mix(hashes[anchors] ^ chains[after]) >> np.uint64(32), doc[anchors]
-    few = np.bincount(owner, minlength=len(texts)) < FEW
-    pairs = np.flatnonzero((doc[1:] == doc[:-1]) & few[doc[1:]])
+    pairs = np.flatnonzero(doc[1:] == doc[:-1])
     signatures, owner = np.append(signatures, windows(hashes, 2)[pairs] >> np.uint64(32)), np.append(owner, doc[pairs])
     without = np.flatnonzero((np.bincount(owner, minlength=len(texts)) == 0) & (np.diff(words.texts) > 0))
     alone = slice_hashes(words.data, words.texts[without], words.texts[without + 1]) >> np.uint64(32)

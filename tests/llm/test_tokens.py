@@ -72,3 +72,9 @@ def test_fingerprints(table, texts):
     common = "the quick fox and a lazy dog is on the old road to the far town with an empty cart for the big fair"
     like = spot_signatures.likeness(sets(common, common, None), sets(common, common + " by the sea wall", ""))
     assert like[0] == like[2] == 1 and 0.5 < like[1] < 1
+
+
+def test_likeness_does_not_collapse_when_one_signature_is_lost():
+    sets = lambda *t: spot_signatures.signature_sets(pa.array(t))
+    text = " ".join(f"the fox{i} ran{i}" for i in range(8))
+    assert spot_signatures.likeness(sets(text), sets(text.removesuffix(" ran7")))[0] > 0.8
