@@ -4,7 +4,7 @@ Terms and their first letters have log-odds weights between toxic and clean text
 estimated with a Dirichlet prior in proportion to how common they are; a term takes
 the largest weight among its own and its beginnings', so inflected and compound forms
 count.  Terms without a clear leaning weigh slightly against toxicity, so the running sum drifts down and rises
-only within toxic passages.  One linear pass finds every maximal rise.  In clean
+only within toxic passages.  One linear pass finds every maximal rise, also a small one after a large one.  In clean
 text the highest rise follows an extreme-value law, whose parameters turn a rise
 into its surprise; the surprises of a text's significant passages give its score.
 
@@ -43,6 +43,33 @@ def _tokens(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield longer, range_hashes(sums, words.starts[longer], words.starts[longer] + size) ^ np.uint64(size)
 
 
+def _maximal(doc: np.ndarray, before: np.ndarray, after: np.ndarray) -> tuple[np.ndarray, ...]:
+    """First and last entry of every maximal rise, and the running sum before and after it.
+
+    Entries are the terms at which the sum grows.  Each joins the latest rise that began
+    lower and ended lower; ``lower`` leads there past rises that began no lower, so the
+    time is linear (Ruzzo and Tompa).
+    """
+    first, last, low, high, lower = [], [], [], [], []
+    text, base = -1, 0
+    for at, (own, start, end) in enumerate(zip(doc.tolist(), before.tolist(), after.tolist(), strict=True)):
+        if own != text:
+            text, base = own, len(low)
+        begin, found = at, len(low) - 1
+        while True:
+            while found >= base and low[found] >= start:
+                found = lower[found]
+            if found < base or high[found] >= end:
+                break
+            begin, start = first[found], low[found]
+            size, found = found, lower[found]
+            for column in (first, last, low, high, lower):
+                del column[size:]
+        for column, value in zip((first, last, low, high, lower), (begin, at, start, end, found), strict=True):
+            column.append(value)
+    return np.array(first, np.int64), np.array(last, np.int64), np.array(low, float), np.array(high, float)
+
+
 @dataclass
 class Model:
     keys: np.ndarray  # sorted term hashes
@@ -61,21 +88,11 @@ class Model:
             weights[terms[hit]] = np.maximum(weights[terms[hit]], self.weights[at[hit]])
         if not (weights > 0).any():
             return counts, *(np.zeros(0, np.int64),) * 3, np.zeros(0)
-        doc = words.doc_of_word()
-        # each text starts far below all before it, so the running minimum starts anew
-        drop = np.abs(weights).sum() + 1
-        total = np.cumsum(weights) - drop * doc
-        before = np.append(0.0, total[:-1])
-        before[words.first[:-1][counts > 0]] -= drop * np.diff(doc[words.first[:-1][counts > 0]], prepend=0)
-        height = total - np.minimum.accumulate(before)
-        rising = height > 1e-9
-        starts = np.flatnonzero(rising & ~np.append(False, rising[:-1] & (doc[1:] == doc[:-1])))
-        top = np.maximum.reduceat(np.where(rising, height, 0), starts)
-        group = np.cumsum(np.bincount(starts, minlength=len(doc))) - 1
-        peaks = np.flatnonzero(rising & (group >= 0) & (height == top[group]))
-        peaks = peaks[np.unique(group[peaks], return_index=True)[1]]
-        first = words.first[doc[starts]]
-        return counts, doc[starts], starts - first, peaks - first, top
+        total, up = np.cumsum(weights), np.flatnonzero(weights > 0)
+        doc = words.doc_of_word()[up]
+        first, last, low, high = _maximal(doc, total[up] - weights[up], total[up])
+        doc = doc[first]
+        return counts, doc, up[first] - words.first[doc], up[last] - words.first[doc], high - low
 
     def surprise(self, height: np.ndarray, terms: np.ndarray) -> np.ndarray:
         """How unlikely such a rise is anywhere in a clean text of that many terms, as a log."""

@@ -4,9 +4,12 @@ import math
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from spendlens.llm import language_model, quality, toxicity, url_rules
+from spendlens.llm.words import split_words
 
 words = lambda text: re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
@@ -34,6 +37,27 @@ def test_toxic_documents_are_told_from_clean_ones(spark, small_dir, data_root):
     assert sum(toxic) > 0.9 * len(toxic) and sum(clean) < 0.03 * len(clean)
 
 
+def test_every_maximal_passage_is_found():
+    """Made-up words and weights that never cancel out; the best passage is taken first, then the best on either side of it."""
+    scale = {"bad": 5.0, "poor": 1.0037, "dull": 0.0317}
+    keys = split_words(pa.array([" ".join(scale)])).hashes(fold_case=True)
+    order = np.argsort(keys)
+    model = toxicity.Model(keys[order], np.array([*scale.values()])[order])
+    random = np.random.default_rng(3)
+    texts = [["bad"] * 3 + ["fine"] * 100 + ["poor"], [], *(random.choice([*scale, "fine"], 200, p=[0.01, 0.02, 0.2, 0.77]).tolist() for _ in range(20))]
+
+    def best(weights, start, end):
+        sums = np.append(0, np.cumsum(weights[start:end]))
+        heights = [(round(sums[j] - sums[i], 9), i - j, start + i, start + j) for i in range(end - start) for j in range(i + 1, end - start + 1)]
+        height, _, a, b = max(heights, default=(0, 0, 0, 0))
+        return [*best(weights, start, a), (a, b - 1, height), *best(weights, b, end)] if height > 0 else []
+
+    _, doc, first, last, height = model.rises(pa.array(map(" ".join, texts)))
+    for at, text in enumerate(texts):
+        found = [(a, b, round(h, 9)) for d, a, b, h in zip(doc, first, last, height, strict=True) if d == at]
+        assert found == best([scale.get(word, toxicity.OTHERS) for word in text], 0, len(text))
+
+
 def test_toxicity_without_labels_keeps_everything(table, texts, spark):
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     assert toxicity.drop_toxic(table(texts), labels).count() == len(texts)
