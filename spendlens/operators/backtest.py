@@ -9,12 +9,16 @@ EWMA with higher-order array functions, so a whole grid is one Spark job.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.functions.columns import money_sum
 from spendlens.operators.aggregates import category_day
 
+# Date of the ledger export.  Later rows are scheduled payments, not spend so far.
+AS_OF = dt.date(2025, 1, 13)
 N_FOLDS = 10
 HOLDOUT_DAYS = 30
 
@@ -25,13 +29,13 @@ def _cutoff_for(month_start: Column, back: Column | int) -> Column:
     return F.date_sub(F.last_day(F.add_months(month_start, -b)), 1)
 
 
-def folds(txns: DataFrame, n_folds: int = N_FOLDS, holdout_days: int = HOLDOUT_DAYS) -> DataFrame:
-    """Ten monthly-stepped 30-day holdout windows ending before the latest date.
+def folds(txns: DataFrame, n_folds: int = N_FOLDS, holdout_days: int = HOLDOUT_DAYS, as_of: dt.date = AS_OF) -> DataFrame:
+    """Ten monthly-stepped 30-day holdout windows ending before the latest date up to ``as_of``.
 
     c0 = day before the last day of the month of (max - 30 days); if its window
     would pass the latest date, step back one month.  Fold i steps back i months.
     """
-    mx = txns.agg(F.max("txn_date").alias("mx"))
+    mx = txns.where(F.col("txn_date") <= F.lit(as_of)).agg(F.max("txn_date").alias("mx"))
     c0 = F.date_sub(F.last_day(F.date_sub("mx", holdout_days)), 1)
     c0 = F.when(F.date_add(c0, holdout_days) > F.col("mx"), _cutoff_for(F.trunc(c0, "MM"), 1)).otherwise(c0)
     return (

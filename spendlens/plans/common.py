@@ -2,20 +2,19 @@
 
 from __future__ import annotations
 
-import datetime as dt
 import functools
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from spendlens.operators.aggregates import pair_day
+from spendlens.operators.backtest import AS_OF as AS_OF
 from spendlens.runtime import cut_lineage
 from spendlens.sources import tables
 from spendlens.sources.ledger import clean_ledger
 
-# Evaluation date, current-window length and target period of the anomaly and
-# health jobs (the ledger's export date and a 13-day window projected to 31 days).
-AS_OF = dt.date(2025, 1, 13)
+# Current-window length and target period of the anomaly jobs: a 13-day window
+# projected to 31 days.
 WINDOW_DAYS = 13
 TARGET_DAYS = 31
 

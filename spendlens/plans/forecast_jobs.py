@@ -198,7 +198,7 @@ def folds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _FOLDS_CTE = """,
-mx AS (SELECT max(txn_date) AS mx FROM clean),
+mx AS (SELECT max(txn_date) AS mx FROM clean WHERE txn_date <= DATE '2025-01-13'),
 c0 AS (SELECT CASE WHEN (last_day(mx - INTERVAL 30 DAY) - INTERVAL 1 DAY) + INTERVAL 30 DAY > mx
              THEN last_day(date_trunc('month', last_day(mx - INTERVAL 30 DAY)) - INTERVAL 1 MONTH) - INTERVAL 1 DAY
              ELSE last_day(mx - INTERVAL 30 DAY) - INTERVAL 1 DAY END AS c0 FROM mx),

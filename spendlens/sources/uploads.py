@@ -34,12 +34,12 @@ CANONICAL = [
 # A field after its comma: quoted from end to end, or else everything up to the next
 # comma, stray quotes included.  No part is ever tried twice, so time is linear.
 _FIELD = r',("[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*+)'
-PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
 # Accepted date layouts: shape pattern and parse format.
 DATE_FORMATS = [
-    (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$", "yyyy-MM-dd"),
-    (r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$", "MM/dd/yyyy"),
-    (r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$", "yyyy-MM-dd HH:mm:ss"),
+    (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z", "yyyy-MM-dd"),
+    (r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z", "MM/dd/yyyy"),
+    (r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z", "yyyy-MM-dd HH:mm:ss"),
 ]
 REJECT_REASONS = ["malformed", "bad_key", "bad_amount", "bad_date", "non_positive"]
 
@@ -50,7 +50,7 @@ def csv_fields(line: Column) -> Column:
     return F.transform(
         raw,
         lambda f: F.when(
-            f.rlike('^"(?s:.*)"$') & (F.length(f) >= 2),
+            f.rlike(r'^"(?s:.*)"\z') & (F.length(f) >= 2),
             F.regexp_replace(f.substr(F.lit(2), F.length(f) - 2), '""', '"'),
         ).otherwise(f),
     )
@@ -111,7 +111,7 @@ def classify_records(lines: DataFrame, mapping: DataFrame) -> DataFrame:
     )
     ts = parse_date(F.col("date_text"))
     amt_ok = F.col("amount_text").rlike(PLAIN_DECIMAL)
-    amount = F.when(amt_ok, F.col("amount_text").cast("double"))
+    amount = F.when(amt_ok, F.col("amount_text").try_cast("double"))
     j = j.withColumn("txn_ts", ts).withColumn("amount", amount)
     reason = (
         F.when(F.col("malformed"), F.lit("malformed"))
