@@ -57,7 +57,7 @@ RULES = (
 
 def measured(docs: DataFrame, text: str = "text") -> DataFrame:
     """Add the measures that rules read, as chained projections that Catalyst keeps in one stage."""
-    blank = "^[ \\t\\n\\x0B\\f\\r]*$"
+    blank = r"^[ \t\n\x0B\f\r]*\z"
     words, grams, placed, starts = (F.col(c) for c in ("_words", "_grams", "_placed", "_starts"))
     next_is, last_is = (lambda x, i: F.get(placed, i + 1)["gram"] == x["gram"]), (lambda x, i: F.get(placed, i - 1)["gram"] == x["gram"])
     n_words = F.size(words).cast("long")
