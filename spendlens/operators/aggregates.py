@@ -116,13 +116,15 @@ def baseline_summary(txns: DataFrame) -> DataFrame:
     )
 
 
-def history_months(txns: DataFrame, as_of: dt.date, window_days: int) -> DataFrame:
-    """Active monthly sums of rows dated before the current window [as_of - (w-1), as_of]."""
+def history_months(txns: DataFrame, as_of: dt.date | None = None, window_days: int = 0) -> DataFrame:
+    """Active monthly sums of rows dated before the current window [as_of - (w-1), as_of], or of all rows."""
+    if as_of is None:
+        return monthly_spend(txns)
     start = as_of - dt.timedelta(days=window_days - 1)
     return monthly_spend(dated_between(txns, hi=start - dt.timedelta(days=1)))
 
 
-def hist_stats(txns: DataFrame, as_of: dt.date, window_days: int) -> DataFrame:
+def hist_stats(txns: DataFrame, as_of: dt.date | None = None, window_days: int = 0) -> DataFrame:
     """Mean, sample std (0.3 x mean for one month), median, count and CV of history months."""
     m = history_months(txns, as_of, window_days)
     out = m.groupBy(*PAIR).agg(
@@ -142,7 +144,7 @@ def hist_stats(txns: DataFrame, as_of: dt.date, window_days: int) -> DataFrame:
     )
 
 
-def spend_trend(txns: DataFrame, as_of: dt.date, window_days: int) -> DataFrame:
+def spend_trend(txns: DataFrame, as_of: dt.date | None = None, window_days: int = 0) -> DataFrame:
     """Least-squares slope of history monthly sums against their 0-based active-month index."""
     m = history_months(txns, as_of, window_days)
     w = Window.partitionBy(*PAIR).orderBy("month")

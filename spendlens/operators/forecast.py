@@ -178,12 +178,13 @@ def serve_forecast(txns: DataFrame, config: DataFrame, seasonal: DataFrame | Non
     sarimax: the category's seasonal forecast x share (category EWMA x share when
     no seasonal forecast exists); ensemble: weighted blend of the three (the
     sarimax value when weights are missing).  All x velocity, 80% band.
-    ``seasonal`` has (category, horizon_days, seasonal_forecast).
+    ``seasonal`` has (category, horizon_days, seasonal_forecast); it is returned
+    as ``seasonal_total``.
     """
     p = _hier_inputs(txns, config)
     if seasonal is not None:
         s = seasonal.select("category", F.col("horizon_days").cast("long"), "seasonal_forecast")
-        p = p.join(F.broadcast(s), ["category", "horizon_days"], "left")
+        p = p.join(s, ["category", "horizon_days"], "left")
     else:
         p = p.withColumn("seasonal_forecast", F.lit(None).cast("double"))
     base = F.col("own")
@@ -201,7 +202,7 @@ def serve_forecast(txns: DataFrame, config: DataFrame, seasonal: DataFrame | Non
         .when((F.col("model") == "ensemble") & wts.isNotNull(), ens)
         .otherwise(sar)
     )
-    return p.select(*PAIR, "horizon_days", *_band_rows(raw * F.col("velocity"), F.col("model")))
+    return p.select(*PAIR, "horizon_days", *_band_rows(raw * F.col("velocity"), F.col("model")), F.col("seasonal_forecast").alias("seasonal_total"))
 
 
 def own_forecast_30d(txns: DataFrame, config: DataFrame) -> DataFrame:

@@ -43,13 +43,7 @@ def _forest_scores(txns: DataFrame) -> DataFrame:
     """Isolation-forest labels for current-window pairs (history profile, mean replaced by projection)."""
     train = ifo.profiles(agg.hist_stats(txns, AS_OF, WINDOW_DAYS), agg.spend_trend(txns, AS_OF, WINDOW_DAYS))
     pace = an.pace_projection(txns, AS_OF, WINDOW_DAYS, TARGET_DAYS)
-    current = pace.join(train, ["customer_id", "category"], "left").select(
-        "customer_id",
-        "category",
-        F.coalesce("projected_spend", "hist_mean").alias("hist_mean"),
-        *[F.coalesce(F.col(f), F.lit(0.0)).alias(f) for f in ifo.FEATURES[1:]],
-    )
-    return ifo.isolation_scores(train, current)
+    return ifo.isolation_scores(train, ifo.current_profiles(pace, train))
 
 
 def isolation_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -128,13 +128,14 @@ def analyze_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = w.table("upload_rows", ingest_uploads(lines, mapping), ["upload_id"])
     w.table("upload_rejects", upload_rejects(lines, mapping))
     w.table("load_report", load_report(lines, mapping))
-    txns = days(spark, data_dir)
     cfg = F.broadcast(config(spark, data_dir))
+    cs.Reference.of(days(spark, data_dir), cfg, AS_OF).write(f"{w.root}/reference")
+    reference = cs.Reference.read(spark, f"{w.root}/reference")
     w.table("forecasts", cs.upload_forecasts(rows, cfg))
-    caps = w.table("budget_caps", cs.budget_caps_coldstart(txns, rows, cfg))
+    caps = w.table("budget_caps", cs.budget_caps_coldstart(reference, rows, cfg))
     w.table("alerts", cs.upload_alerts(rows, caps))
-    w.table("health_scores", cs.health_scores_coldstart(txns, rows, cfg, AS_OF))
-    pct = cs.category_percentile_coldstart(txns, rows)
+    w.table("health_scores", cs.health_scores_coldstart(reference, rows, cfg))
+    pct = cs.category_percentile_coldstart(reference, rows)
     w.table("peer_benchmarks", pr.peer_benchmarks(caps, pct, ["upload_id", "customer_id"]))
     return w.summary()
 
