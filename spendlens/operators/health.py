@@ -224,18 +224,38 @@ def whatif_scores(
     category, the essentials balance from lifetime totals) are re-derived and
     scaled against the population bounds without clipping.
     """
+    valid = requests.where(F.col("multiplier").between(0.1, 3.0))
+    out = _rescored(_whatif_inputs(valid, raw, scores, own30, baseline, essentials), essentials)
+    return out.select(
+        "request_id",
+        "customer_id",
+        "category",
+        "multiplier",
+        F.col("score").alias("old_score"),
+        "new_score",
+        health_grade(F.col("new_score")).alias("new_grade"),
+        F.col("new_gap").alias("new_savings_gap"),
+        F.col("new_ratio").alias("new_essentials_ratio"),
+    )
+
+
+def _whatif_inputs(asked: DataFrame, raw: DataFrame, scores: DataFrame, own30: DataFrame, baseline: DataFrame, essentials) -> DataFrame:
+    """What rescoring needs beside each asked customer and category."""
     bounds = dimension_bounds(raw)
     ess = F.when(F.col("category").isin(*essentials), F.col("total_spend")).otherwise(F.lit(0.0))
     totals = baseline.groupBy("customer_id").agg(money_sum(ess).alias("ess_t"), money_sum("total_spend").alias("all_t"))
-    valid = requests.where(F.col("multiplier").between(0.1, 3.0))
-    j = (
-        valid.join(scores, "customer_id")
+    return (
+        asked.join(scores, "customer_id")
         .join(raw.select("customer_id", "actual_avg_monthly", "forecast_30d", "essentials_ratio"), "customer_id")
         .join(own30.select("customer_id", "category", F.col("own").alias("f")), ["customer_id", "category"], "left")
         .join(baseline.select("customer_id", "category", F.col("total_spend").alias("c")), ["customer_id", "category"], "left")
         .join(totals, "customer_id", "left")
         .crossJoin(F.broadcast(bounds))
     )
+
+
+def _rescored(j: DataFrame, essentials) -> DataFrame:
+    """Add the score that each row's ``multiplier`` leads to, and what it rests on."""
     m = F.col("multiplier")
     f = F.coalesce("f", F.lit(0.0))
     actual2 = F.col("actual_avg_monthly") + f * (m - 1)
@@ -249,18 +269,28 @@ def whatif_scores(
     j = j.withColumn("new_ratio", F.when(is_ess, ratio2).otherwise(F.col("essentials_ratio")))
     j = j.withColumn("raw_essentials", F.greatest(F.lit(0.0), 1 - 2 * F.abs(F.col("new_ratio") - 0.5)))
     ess_scaled = F.when(is_ess, _scaled("essentials", False)).otherwise(F.col("essentials_score"))
-    new_score = 25 * (F.col("stability_score") + ess_scaled + F.col("volatility_score") + savings)
-    return j.select(
-        "request_id",
-        "customer_id",
-        "category",
-        "multiplier",
-        F.col("score").alias("old_score"),
-        new_score.alias("new_score"),
-        health_grade(new_score).alias("new_grade"),
-        F.col("new_gap").alias("new_savings_gap"),
-        F.col("new_ratio").alias("new_essentials_ratio"),
-    )
+    return j.withColumn("new_score", 25 * (F.col("stability_score") + ess_scaled + F.col("volatility_score") + savings))
+
+
+#: Share of its spend that a category keeps: 10 % to 95 %.
+CUTS = tuple(round(step * 0.05, 2) for step in range(2, 20))
+
+
+def savings_plan(raw: DataFrame, scores: DataFrame, own30: DataFrame, baseline: DataFrame, essentials=ESSENTIAL_CATEGORIES) -> DataFrame:
+    """Per customer, the smallest cut in one category's spend that leads to a better grade.
+
+    Every category with a forecast is tried with every share of ``CUTS``.  Equal savings
+    are settled by the higher new score, then by the category's name.  Customers whom no
+    cut helps keep their row, without a plan.
+    """
+    asked = own30.where("own > 0").select("customer_id", "category")
+    tried = _whatif_inputs(asked, raw, scores, own30, baseline, essentials).withColumn("multiplier", F.explode(F.array(*map(F.lit, CUTS))))
+    tried = _rescored(tried, essentials).withColumn("new_grade", health_grade(F.col("new_score")))
+    saving = (F.col("f") * (1 - F.col("multiplier"))).alias("saving")
+    plan = F.struct(saving, (-F.col("new_score")).alias("worse"), "category", "multiplier", "new_score", "new_grade")
+    best = tried.where("new_grade < grade").groupBy("customer_id").agg(F.min(plan).alias("plan"))
+    chosen = [f"plan.{name}" for name in ("category", "multiplier", "saving", "new_score", "new_grade")]
+    return scores.select("customer_id", "score", "grade").join(best, "customer_id", "left").select("customer_id", "score", "grade", *chosen)
 
 
 def whatif_forecasts(requests: DataFrame, scores: DataFrame, own30: DataFrame) -> DataFrame:

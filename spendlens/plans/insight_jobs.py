@@ -14,7 +14,7 @@ from spendlens.operators import peers as pr
 from spendlens.operators import similarity as sim
 from spendlens.plans.common import AS_OF, TARGET_DAYS, WINDOW_DAYS, clean, config, days, stored, with_clean
 from spendlens.plans.similarity_jobs import _CAPS_CTE, _FEATURE_CTE
-from spendlens.runtime import cut_lineage
+from spendlens.runtime import cut_lineage, run_dir
 from spendlens.sources import tables
 
 # ---- anomalies -----------------------------------------------------------------
@@ -87,9 +87,11 @@ def alerts_by_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     return an.alerts_by(pace_anomalies(spark, data_dir), "severity")
 
 
-@stored
 def alert_document(spark: SparkSession, data_dir: str) -> DataFrame:
-    return an.alert_document(pace_anomalies(spark, data_dir), AS_OF, WINDOW_DAYS, TARGET_DAYS, False)
+    """Write the alert envelope as a JSON file and return it."""
+    path = run_dir(spark, "alert_document")
+    an.alert_document(pace_anomalies(spark, data_dir), AS_OF, WINDOW_DAYS, TARGET_DAYS, False).write.text(path)
+    return spark.read.text(path).withColumnRenamed("value", "document")
 
 
 _PACE_CTE = f""",
@@ -311,9 +313,11 @@ def peer_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
     return _peers(spark, data_dir)
 
 
-@stored
 def peer_nested(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pr.peer_nested(_peers(spark, data_dir))
+    """Write one JSON record per customer with all its comparisons, and return them."""
+    path, nested = run_dir(spark, "peer_records"), pr.peer_nested(_peers(spark, data_dir))
+    nested.write.json(path)
+    return spark.read.schema(nested.schema).json(path)
 
 
 def peer_unnested(spark: SparkSession, data_dir: str) -> DataFrame:

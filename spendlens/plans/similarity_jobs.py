@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from spendlens.operators import similarity as sim
 from spendlens.plans.common import config, days, stored, with_clean
 from spendlens.plans.forecast_jobs import _SERVE_CTE
+from spendlens.runtime import cut_lineage
 
 
 def _inputs(spark: SparkSession, data_dir: str):
@@ -65,7 +66,13 @@ def cf_neighbors_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @stored
 def budget_caps(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sim.budget_caps(days(spark, data_dir), config(spark, data_dir))
+    """Caps for all customers; also stores the dense feature matrix that uploads are compared with later."""
+    txns, cfg = days(spark, data_dir), config(spark, data_dir)
+    feats, customers = cut_lineage(sim.cf_features(txns, cfg), "cf_features"), sim.customers_of(txns)
+    minmax = cut_lineage(sim.feature_minmax(feats, customers), "feature_minmax")
+    cut_lineage(sim.cf_normalized(feats, customers, minmax), "reference_feature_matrix")
+    vectors = cut_lineage(sim.customer_vectors(feats, customers, sim.cell_index(minmax)), "vectors")
+    return sim.budget_caps(txns, cfg, cut_lineage(sim.blocked_top_k(vectors, vectors), "neighbors"))
 
 
 _FEATURE_CTE = (

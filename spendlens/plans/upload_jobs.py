@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.plans.common import clean, stored
-from spendlens.sources import tables
+from spendlens.runtime import cut_lineage, run_dir
+from spendlens.sources import csv_files, tables
 from spendlens.sources import uploads as up
+from spendlens.streaming import upload_stream as us
 
 
 def header_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,9 +17,15 @@ def header_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     return m.select("upload_id", "customer_col", "category_col", "amount_col", "date_col", "error")
 
 
-@stored
 def ingest_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return up.ingest_uploads(tables.read_upload_lines(spark, data_dir))
+    """Store kept rows by upload, rejected lines with their reason, and a load report; return the kept rows."""
+    folder, lines = run_dir(spark, "ingested"), tables.read_upload_lines(spark, data_dir)
+    mapping = cut_lineage(up.header_mapping(lines), "header_mapping")
+    rows = up.ingest_uploads(lines, mapping)
+    rows.repartition("upload_id").write.partitionBy("upload_id").parquet(f"{folder}/rows")
+    up.upload_rejects(lines, mapping).write.parquet(f"{folder}/rejects")
+    up.load_report(lines, mapping).write.parquet(f"{folder}/load_report")
+    return spark.read.schema(rows.schema).parquet(f"{folder}/rows").select(*rows.columns)
 
 
 @stored
@@ -60,8 +68,20 @@ def ledger_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     Exercises the CSV sink, the schema-time header mapping and the CSV reader;
     the result equals the clean ledger (amount, date and text unchanged).
     """
-    from spendlens.runtime import run_dir
-    from spendlens.sources import csv_files
-
     path = csv_files.write_export(tables.read_ledger(spark, data_dir), run_dir(spark, "ledger_csv"))
     return csv_files.read_csv_ledger(spark, path).select("customer_id", "category", "amount", "txn_date")
+
+
+def csv_import_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the ledger as CSV, import it by its path alone, and report what was read, kept and dropped."""
+    folder = run_dir(spark, "csv_import")
+    csv_files.write_wide(tables.read_ledger(spark, data_dir), f"{folder}/export")
+    return csv_files.import_ledger(spark, f"{folder}/export", f"{folder}/imported")
+
+
+def stream_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Process upload lines as a stream and return each customer's rolling spend after the last one."""
+    root, path = run_dir(spark, "upload_stream"), tables.table_path(data_dir, "upload_lines")
+    source = spark.readStream.schema(tables.read_upload_lines(spark, data_dir).schema).parquet(path + "*")
+    us.follow(source, root).awaitTermination()
+    return us.rolling_spend(us.kept_rows(spark, root))

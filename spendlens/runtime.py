@@ -38,6 +38,28 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/spendlens/{name}/{uuid.uuid4().hex}"
 
 
+def _hadoop(spark: SparkSession, path: str):
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return at.getFileSystem(spark._jsc.hadoopConfiguration()), at
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, on any file system that Spark reads."""
+    files, at = _hadoop(spark, path)
+    return bool(files.exists(at))
+
+
+def children(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly under ``path``; none if it isn't there."""
+    files, at = _hadoop(spark, path)
+    return [entry.getPath().getName() for entry in files.listStatus(at)] if files.exists(at) else []
+
+
+def finished(spark: SparkSession, path: str) -> bool:
+    """Whether a table was written to ``path`` to its end."""
+    return exists(spark, f"{path}/_SUCCESS")
+
+
 def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
     """Write ``df`` as a Parquet table in a fresh folder under the shared folder and read it back.
 

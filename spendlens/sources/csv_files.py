@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendlens.functions.columns import stripped
 from spendlens.sources import uploads as up
+from spendlens.sources.ledger import classified, count_reasons
 
 # Column names of the wide export, in file order, with the canonical column each holds.
 EXPORT_HEADERS = [
@@ -44,6 +46,43 @@ def write_export(ledger: DataFrame, path: str) -> str:
     return path
 
 
+def write_wide(ledger: DataFrame, path: str) -> None:
+    """Write the wide ledger as CSV into the new folder ``path``, every value as it is."""
+    moment = F.date_format("transaction_date", "yyyy-MM-dd HH:mm:ss.SSSSSS")
+    value = lambda name: moment if name == "transaction_date" else F.col(name).cast("string")
+    rows = ledger.select(*[value(name).alias(title) for title, name in EXPORT_HEADERS])
+    rows.write.mode("errorifexists").options(header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)
+
+
+def import_ledger(spark: SparkSession, path: str, folder: str) -> DataFrame:
+    """Import CSV files at ``path`` into the new table ``folder``/rows; returns the load report.
+
+    Records are checked like the ledger table's own.  Rejected ones are stored too, with
+    their reason.  Quoted fields may hold line breaks, so each file is read by one task.
+    A header without a column for one of the canonical fields is a
+    :class:`SchemaMappingError`.
+    """
+    raw = spark.read.options(header=True, multiLine=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)
+    found = map_columns(raw.columns)
+    text = {name: F.col("`" + column.replace("`", "``") + "`") for name, column in found.items()}
+    date = stripped(text["transaction_date"])
+    rows = raw.select(
+        text["customer_id"].alias("customer_id"),
+        text["category"].alias("category"),
+        stripped(text["total_spent"]).try_cast("double").alias("total_spent"),
+        F.coalesce(up.parse_date(date), date.try_cast("timestamp_ntz")).alias("transaction_date"),
+    )
+    classified(rows).withColumn("kept", F.col("drop_reason").isNull()).write.mode("errorifexists").partitionBy("kept").parquet(f"{folder}/rows")
+    mapping = F.create_map(*[F.lit(x) for name, column in found.items() for x in (name, column.strip("\ufeff"))])
+    return count_reasons(spark.read.parquet(f"{folder}/rows")).withColumn("column_mapping", mapping)
+
+
+def imported_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Canonical rows that :func:`import_ledger` kept."""
+    rows = spark.read.parquet(f"{folder}/rows").where("kept")
+    return rows.select("customer_id", "category", "amount", "txn_ts", F.to_date("txn_ts").alias("txn_date"))
+
+
 def map_columns(names: list[str]) -> dict[str, str]:
     """Canonical column -> source column name, by normalised name and ordered aliases."""
     norm = [up.normalise_text(n) for n in names]

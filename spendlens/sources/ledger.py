@@ -38,7 +38,8 @@ def _drop_reason(customer: Column, category: Column, amount: Column, ts: Column)
     )
 
 
-def _with_reason(raw: DataFrame) -> DataFrame:
+def classified(raw: DataFrame) -> DataFrame:
+    """All rows in canonical form, with the first failing check as ``drop_reason`` (null: kept)."""
     customer = _trimmed("customer_id")
     category = _trimmed("category")
     amount = F.col("total_spent").cast("double")
@@ -89,8 +90,13 @@ def clean_ledger(raw: DataFrame) -> DataFrame:
 
 def ledger_load_report(raw: DataFrame) -> DataFrame:
     """One row: rows read, kept and dropped per reason (each drop counted once)."""
+    return count_reasons(classified(raw))
+
+
+def count_reasons(rows: DataFrame) -> DataFrame:
+    """The load report of rows that are classified already."""
     r = F.col("drop_reason")
-    return _with_reason(raw).agg(
+    return rows.agg(
         F.count(F.lit(1)).alias("n_rows_in"),
         F.count_if(r.isNull()).alias("n_rows_out"),
         F.count_if(r == "bad_key").alias("n_bad_key"),

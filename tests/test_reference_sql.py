@@ -16,6 +16,7 @@ MODULES = [
     "spendlens.plans.upload_jobs",
     "spendlens.plans.stream_jobs",
     "spendlens.plans.model_jobs",
+    "spendlens.plans.review_jobs",
 ]
 
 
@@ -29,7 +30,7 @@ def _pairs():
         for attr in dir(mod):
             if attr.endswith("_SQL") and not attr.startswith("_"):
                 job = attr[: -len("_SQL")].lower()
-                if hasattr(mod, job):
+                if getattr(getattr(mod, job, None), "__module__", None) == name:
                     out.append(pytest.param(getattr(mod, job), getattr(mod, attr), id=job))
     return out
 
