@@ -8,7 +8,8 @@ number for each document, never a vocabulary.
 
 The recurrent weights are fitted on all training documents: from a common start, each
 task trains a copy on its own documents, and the copies' mean is where the next pass
-starts.  A null or empty text is its end token alone.
+starts.  A null or empty text is its end token alone.  Rows that share an id are scored
+as parts of one document: its figures are their sums.  An empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,21 +62,38 @@ def _commonest(docs: DataFrame) -> np.ndarray:
     return np.sort(often.select("id").toPandas()["id"].to_numpy(np.int64).view(np.uint64))
 
 
-def _token_counts(docs: DataFrame, vocabulary: np.ndarray) -> tuple[np.ndarray, int]:
-    """How often each token occurs, and the bytes of all texts."""
+def _tokens(docs: DataFrame, vocabulary: np.ndarray) -> DataFrame:
+    """Every text's tokens, its END included, as packed 32-bit numbers; cut into words once for all later steps."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(len(vocabulary) + 3, np.int64)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
-            tokens = _slots(split_words(batch.column("text")), vocabulary)[0]
-            totals[:-1] += np.bincount(tokens, minlength=len(vocabulary) + 2)
-            totals[END] += len(batch)
-            totals[-1] += batch.column("text").nbytes
+            words = split_words(batch.column("text"))
+            tokens = np.insert(_slots(words, vocabulary)[0].astype(np.int32), words.first[1:], END)
+            bounds = np.append(0, np.cumsum(4 * (words.counts + 1))).astype(np.int32)
+            packed = pa.BinaryArray.from_buffers(pa.binary(), len(batch), [None, pa.py_buffer(bounds), pa.py_buffer(tokens)])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("held_out"), packed], ["doc_id", "held_out", "tokens"])
+
+    return cut_lineage(docs.mapInArrow(run, "doc_id long, held_out boolean, tokens binary"), "tokens")
+
+
+def _unpacked(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Tokens of all texts in a row, and how many each has."""
+    sizes = pc.binary_length(packed).to_numpy(zero_copy_only=False).astype(np.int64) // 4
+    bounds = np.frombuffer(packed.buffers()[1], np.int32)[packed.offset : packed.offset + len(packed) + 1]
+    return np.frombuffer(packed.buffers()[2], np.uint8)[bounds[0] : bounds[-1]].view(np.int32), sizes
+
+
+def _token_counts(tokens: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
+    """How often each token occurs."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(len(vocabulary) + 2, np.int64)
+        for batch in batches:
+            totals += np.bincount(_unpacked(batch.column("tokens"))[0], minlength=len(totals))
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(totals))), pa.array(totals)], ["token", "n"])
 
-    found = dict(docs.select("text").mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n")).collect())
-    totals = np.array([found.get(i, 0) for i in range(len(vocabulary) + 3)], np.int64)
-    return totals[:-1], int(totals[-1])
+    found = dict(tokens.select("tokens").mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n")).collect())
+    return np.array([found.get(i, 0) for i in range(len(vocabulary) + 2)], np.int64)
 
 
 def _rare_words(docs: DataFrame, vocabulary: np.ndarray, buckets: int) -> DataFrame:
@@ -132,13 +151,7 @@ def _chunk_sums(table: pa.Table) -> pa.Table:
     return pa.table({"doc_id": docs, "rare_log": add("logs"), "rare_known": add("known").astype(np.int64), "distinct": distinct})
 
 
-def _stream(batch: pa.RecordBatch, vocabulary: np.ndarray) -> np.ndarray:
-    """Tokens of all texts, each followed by END."""
-    words = split_words(batch.column("text"))
-    return np.insert(_slots(words, vocabulary)[0], words.first[1:], END)
-
-
-def _trained(docs: DataFrame, vocabulary: np.ndarray, model: GatedModel, passes: int = 1) -> GatedModel:
+def _trained(texts: DataFrame, model: GatedModel, passes: int = 1) -> GatedModel:
     """The mean, by tokens read, of the copies that the tasks train on their documents."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,8 +164,8 @@ def _trained(docs: DataFrame, vocabulary: np.ndarray, model: GatedModel, passes:
                 own.train(tokens, moments)
             return len(tokens)
 
-        for batch in chunks(batches):
-            held.append(_stream(batch, vocabulary))
+        for batch in chunks(batches, "tokens", 4 * READ_TOKENS):
+            held.append(_unpacked(batch.column("tokens"))[0])
             if sum(map(len, held)) > READ_TOKENS:
                 read += learn()
         if held:
@@ -167,21 +180,21 @@ def _trained(docs: DataFrame, vocabulary: np.ndarray, model: GatedModel, passes:
         total = sum(n * np.frombuffer(x.as_py(), np.float32).astype(np.float64) for n, x in zip(read, table.column("weights"), strict=True))
         return pa.table({"piece": table.column("piece")[:1], "weights": pa.array([(total / read.sum()).astype(np.float32).tobytes()], pa.binary())})
 
-    copies = docs.select("text").mapInArrow(run, "piece int, read long, weights binary")
+    copies = texts.select("tokens").mapInArrow(run, "piece int, read long, weights binary")
     pieces = sorted(copies.groupBy("piece").applyInArrow(mean, "piece int, weights binary").collect())
     return model.with_weights(np.frombuffer(b"".join(r["weights"] for r in pieces), np.float32)) if pieces else model
 
 
-def _fit(docs: DataFrame, vocabulary: np.ndarray) -> GatedModel:
-    chosen = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(FIRST)
-    first = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").repartition(1)
-    model = _trained(first, vocabulary, GatedModel.fresh(len(vocabulary) + 2), PASSES)
+def _fit(texts: DataFrame, vocabulary: np.ndarray) -> GatedModel:
+    chosen = texts.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(FIRST)
+    first = texts.join(F.broadcast(chosen), "doc_id").repartition(1)
+    model = _trained(first, GatedModel.fresh(len(vocabulary) + 2), PASSES)
     for _ in range(PASSES):
-        model = _trained(docs, vocabulary, model)
+        model = _trained(texts, model)
     return model
 
 
-def _read(docs: DataFrame, vocabulary: np.ndarray, counts: np.ndarray, model: GatedModel) -> DataFrame:
+def _read(texts: DataFrame, counts: np.ndarray, model: GatedModel) -> DataFrame:
     """Tokens, known words, and logs of the vocabulary's words, by both models."""
     logs, known = np.log10(counts + SMOOTHING), counts > 0
     logs[RARE], known[RARE] = 0, False  # rare words have their own counts
@@ -198,9 +211,8 @@ def _read(docs: DataFrame, vocabulary: np.ndarray, counts: np.ndarray, model: Ga
             columns = [sizes, sums[0].astype(np.int64), sums[1].astype(np.int64), sums[2], model.score(tokens, bounds) / math.log(10)]
             return pa.RecordBatch.from_arrays([pa.concat_arrays(ids), *map(pa.array, columns)], names)
 
-        for batch in chunks(batches):
-            words = split_words(batch.column("text"))
-            held.append((batch.column("doc_id"), np.insert(_slots(words, vocabulary)[0], words.first[1:], END), words.counts + 1))
+        for batch in chunks(batches, "tokens", 4 * READ_TOKENS):
+            held.append((batch.column("doc_id"), *_unpacked(batch.column("tokens"))))
             if sum(len(tokens) for _, tokens, _ in held) > READ_TOKENS:
                 yield scored()
                 held.clear()
@@ -209,24 +221,27 @@ def _read(docs: DataFrame, vocabulary: np.ndarray, counts: np.ndarray, model: Ga
 
     tokens_known, tokens_rare = known.astype(np.int64), np.arange(len(counts)) == RARE
     names = ["doc_id", "n_tokens", "common_known", "n_rare", "common_log", "state_log"]
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_tokens long, common_known long, n_rare long, common_log double, state_log double")
+    return texts.select("doc_id", "tokens").mapInArrow(run, "doc_id long, n_tokens long, common_known long, n_rare long, common_log double, state_log double")
 
 
 def scored(docs: DataFrame, held_out: F.Column) -> DataFrame:
     """Score every text; learn from the documents for which ``held_out`` is false."""
     docs = docs.select("doc_id", "text", held_out.alias("held_out"))
-    training = docs.where("not held_out")
-    vocabulary = _commonest(training)
-    counts, size = _token_counts(training, vocabulary)
+    vocabulary = _commonest(docs.where("not held_out"))
+    tokens = _tokens(docs, vocabulary)
+    training = tokens.where("not held_out")
+    counts = _token_counts(training, vocabulary)
     model = _fit(training, vocabulary)
-    buckets = 1 << max(4, (size >> 25).bit_length())
+    buckets = 1 << max(4, (int(counts.sum()) >> 22).bit_length())
     sums = _rare_words(docs, vocabulary, buckets).groupBy("bucket").applyInArrow(_bucket_sums, "chunk long, docs binary, logs binary, known binary, distinct long")
     sums = cut_lineage(sums.groupBy("chunk").applyInArrow(_chunk_sums, "doc_id long, rare_log double, rare_known long, distinct long"), "rare_words")
     distinct = int(sums.agg(F.sum("distinct")).first()[0] or 0)
     total, common = int(counts.sum()), int((np.delete(counts, RARE) > 0).sum())
     base = math.log10(total + SMOOTHING * (distinct + common + 1))
     rare = math.log10(int(counts[RARE]) + SMOOTHING * (distinct + 1))
-    out = _read(docs, vocabulary, counts, model).join(sums, "doc_id").join(docs.select("doc_id", "held_out"), "doc_id")
+    once = lambda rows: rows.groupBy("doc_id").agg(*[F.sum(c).alias(c) for c in rows.columns if c != "doc_id"])
+    held = tokens.groupBy("doc_id").agg(F.max("held_out").alias("held_out"))
+    out = once(_read(tokens, counts, model)).join(once(sums.drop("distinct")), "doc_id").join(held, "doc_id")
     return out.select(
         "doc_id",
         "held_out",

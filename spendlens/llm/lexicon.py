@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from spendlens.runtime import run_dir
+from spendlens.runtime import cut_lineage, run_dir
 
 from .pieces import PieceCache
 from .words import COUNT_BYTES, chunks, ragged, slice_hashes, split_words
@@ -169,7 +169,7 @@ class Lexicon:
 
 
 def frequent_terms(docs: DataFrame, most: int = LEXICON_TERMS) -> DataFrame:
-    """``term`` (binary, lower case) and ``uses`` of the corpus' most frequent terms."""
+    """``term`` (binary, lower case) and ``uses`` of the corpus' most frequent terms, at most ``most``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches, limit=COUNT_BYTES):
@@ -186,7 +186,16 @@ def frequent_terms(docs: DataFrame, most: int = LEXICON_TERMS) -> DataFrame:
             yield pa.RecordBatch.from_arrays([column, pa.array(uses)], ["term", "uses"])
 
     counts = docs.select("text").mapInArrow(count, "term binary, uses long").groupBy("term").agg(F.sum("uses").alias("uses"))
-    return counts.where(F.col("uses") >= LEAST_COUNT).orderBy(F.desc("uses"), "term").limit(most)
+    counts = cut_lineage(counts.where(F.col("uses") >= LEAST_COUNT), "term_counts")
+    # terms by order of magnitude, in steps of a tenth: a few hundred rows
+    size = F.floor(F.log("uses") * 10).cast("int")
+    held, least = 0, 1 << 30
+    for row in counts.groupBy(size.alias("size")).count().orderBy(F.desc("size")).collect():
+        held += row["count"]
+        if held > most:
+            break
+        least = row["size"]
+    return counts.where(size >= least)
 
 
 def build_lexicon(docs: DataFrame, path: str) -> Lexicon:

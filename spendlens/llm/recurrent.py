@@ -14,7 +14,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 
-STATE, SPAN = 32, 32
+STATE, SPAN = 32, 16
 END, RARE = 0, 1  # tokens: a text's end, and any word outside the vocabulary
 
 
@@ -87,7 +87,7 @@ class GatedModel:
                 slope[there] += inside @ self.weights["member"][kind].T
         return logs, None if slope is None else slope[:, :-1]
 
-    def train(self, tokens: np.ndarray, moments: Moments, lanes: int = 64, rate: float = 0.01) -> None:
+    def train(self, tokens: np.ndarray, moments: Moments, lanes: int = 256, rate: float = 0.01) -> None:
         """Adam on truncated windows of whole texts, each with its END, cut into lanes that are read side by side.
 
         The lanes' last places are filled from the start of ``tokens``, so every token is learnt.

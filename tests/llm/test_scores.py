@@ -105,3 +105,16 @@ def test_language_model_learns_word_order_from_all_documents(spark, table):
 def test_vocabulary_grows_with_the_text(table):
     docs = table({k: " ".join(f"w{i}" for i in range(3_000)) for k in range(50)})
     assert len(language_model._commonest(docs)) == 3_000
+
+
+def test_language_model_of_repeated_rows_and_empty_tables(table):
+    twice = table({1: "one two", 2: "two"}).union(table({1: "one two"}))
+    rows = {r.doc_id: r for r in language_model.scored(twice, F.col("doc_id") == 2).collect()}
+    assert (rows[1].n_tokens, rows[1].train_tokens, rows[2].n_tokens) == (6, 6, 2)
+    assert len(rows) == 2
+    assert language_model.scored(table({}), F.col("doc_id") == 2).count() == 0
+
+
+def test_lines_of_unusual_line_ends_are_not_blank(table):
+    for mark in ("\x85", "\u2028", "\u2029"):
+        assert quality.measured(table({1: f"a\n{mark}\n{mark}"})).first().n_dup_lines == 1
