@@ -79,7 +79,7 @@ def import_ledger(spark: SparkSession, path: str, folder: str) -> DataFrame:
 
 def imported_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Canonical rows that :func:`import_ledger` kept."""
-    rows = spark.read.parquet(f"{folder}/rows").where("kept")
+    rows = spark.read.parquet(f"{folder}/rows").where("kept = 'true'")
     return rows.select("customer_id", "category", "amount", "txn_ts", F.to_date("txn_ts").alias("txn_date"))
 
 
