@@ -39,7 +39,7 @@ def pace_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return an.pace_anomalies(txns, caps, AS_OF, WINDOW_DAYS, TARGET_DAYS)
 
 
-def _forest_scores(txns: DataFrame) -> DataFrame:
+def forest_scores(txns: DataFrame) -> DataFrame:
     """Isolation-forest labels for current-window pairs (history profile, mean replaced by projection)."""
     train = ifo.profiles(agg.hist_stats(txns, AS_OF, WINDOW_DAYS), agg.spend_trend(txns, AS_OF, WINDOW_DAYS))
     pace = an.pace_projection(txns, AS_OF, WINDOW_DAYS, TARGET_DAYS)
@@ -48,17 +48,22 @@ def _forest_scores(txns: DataFrame) -> DataFrame:
 
 def isolation_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per current-window pair: isolation-forest score, outlier label (-1) and the 5% threshold."""
-    return _forest_scores(days(spark, data_dir))
+    return forest_scores(days(spark, data_dir))
 
 
 def pace_anomalies_full(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts with the z-score, isolation-forest and pace-overage triggers."""
     txns = days(spark, data_dir)
     caps = cut_lineage(sim.budget_caps(txns, config(spark, data_dir)))
+    return full_alerts(txns, caps, forest_scores(txns))
+
+
+def full_alerts(txns: DataFrame, caps: DataFrame, forest: DataFrame) -> DataFrame:
+    """Alerts with all three triggers, from caps and isolation-forest labels."""
     scored = an.z_scores(
         an.pace_projection(txns, AS_OF, WINDOW_DAYS, TARGET_DAYS), agg.hist_stats(txns, AS_OF, WINDOW_DAYS)
     )
-    return an.pace_alerts(scored, caps, forest=_forest_scores(txns))
+    return an.pace_alerts(scored, caps, forest=forest)
 
 
 def alert_document_full(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,7 @@ from spendlens.operators import peers as pr
 from spendlens.operators import seasonal as ss
 from spendlens.operators import similarity as sim
 from spendlens.plans.common import AS_OF, TARGET_DAYS, WINDOW_DAYS, clean, config, days, stored
+from spendlens.plans.insight_jobs import forest_scores, full_alerts
 from spendlens.runtime import cut_lineage, run_dir
 from spendlens.sources import tables
 from spendlens.sources.uploads import header_mapping, ingest_uploads, load_report, upload_rejects
@@ -103,8 +104,10 @@ def build(spark: SparkSession, txns: DataFrame, cfg: DataFrame, out_root: str) -
     vecs = sim.customer_vectors(feats, customers, sim.cell_index(mm))
     neighbors = w.table("cf_neighbors", sim.blocked_top_k(vecs, vecs))
     caps = w.table("budget_caps", sim.budget_caps(txns, cfg, neighbors))
-    alerts = w.table("alerts", an.pace_anomalies(txns, caps, AS_OF, WINDOW_DAYS, TARGET_DAYS))
-    w.text("alert_document", an.alert_document(alerts, AS_OF, WINDOW_DAYS, TARGET_DAYS, False))
+    forest = w.table("isolation_scores", forest_scores(txns))
+    alerts = w.table("alerts", full_alerts(txns, caps, forest).select(*an.ALERT_COLUMNS))
+    forest_used = not forest.where("threshold is not null").isEmpty()
+    w.text("alert_document", an.alert_document(alerts, AS_OF, WINDOW_DAYS, TARGET_DAYS, forest_used))
     own30 = fc.own_forecast_30d(txns, cfg)
     raw = w.table("reference_health_raw", hl.health_raw(txns, own30, AS_OF))
     health = w.table("health_scores", hl.health_scores(raw))
@@ -151,6 +154,6 @@ def customer_view_job(spark: SparkSession, data_dir: str) -> DataFrame:
         agg.baseline_summary(txns),
         fc.serve_forecast(txns, cfg, ss.seasonal_serve(txns, cfg)),
         caps,
-        an.pace_anomalies(txns, caps, AS_OF, WINDOW_DAYS, TARGET_DAYS),
+        full_alerts(txns, caps, forest_scores(txns)).select(*an.ALERT_COLUMNS),
         hl.health_scores(hl.health_raw(txns, own30, AS_OF)),
     )
