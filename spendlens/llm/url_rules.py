@@ -43,7 +43,9 @@ def with_parts(urls: DataFrame) -> DataFrame:
 def _keys(rules: dict[str, str]) -> Column:
     """All keys of a URL that a rule could have."""
     lengths = sorted({len(rule) - rule.index("/") for rule in rules})
-    labels = F.split("host", "\\.")
+    most = max(rule.split("/")[0].count(".") + 1 for rule in rules)  # labels that a rule's host has
+    every = F.split("host", "\\.")
+    labels = F.slice(every, F.greatest(F.size(every) - most + 1, F.lit(1)), F.lit(most))
     hosts = F.transform(labels, lambda x, i: F.array_join(F.slice(labels, i + 1, F.size(labels)), "."))
     paths = F.array(*(F.when(F.char_length("path") >= n, F.substring("path", 1, n)) for n in lengths))
     return F.array_compact(F.flatten(F.transform(hosts, lambda host: F.transform(paths, lambda path: F.concat(host, path)))))
@@ -95,7 +97,7 @@ def judged(urls: DataFrame, rules: dict[str, str] | None = None, default: str =
     rules = RULES if rules is None else rules
     spark, keyed = urls.sparkSession, with_parts(urls).withColumn("_keys", _keys(rules) if rules else F.array().cast("array<string>"))
     universe = cut_lineage(keyed.select(F.explode("_keys").alias("key")).distinct(), "keys")
-    table = lambda keys: spark.createDataFrame([(k,) for k in keys], "key string")
+    table = lambda keys: spark.range(1).select(F.explode(F.array(*map(F.lit, keys)).cast("array<string>")).alias("key"))
     listed = cascade(table(rules), universe)
     blocked = cascade(table([k for k, verdict in rules.items() if verdict == "block"]), universe, seed=100)
     fitting = F.transform(F.filter("_keys", lambda key: member(key, listed)), lambda key: F.struct(F.char_length(key).alias("size"), key.alias("key")))

@@ -72,6 +72,13 @@ def test_url_rules(spark):
     assert [r.verdict for r in rows] == [rules.get(rule, "allow") for rule in found]
 
 
+def test_hosts_of_very_many_labels_are_judged(spark):
+    url = "http://" + "a." * 50_000 + "example.com/en/x"  # made up
+    row = url_rules.judged(spark.createDataFrame([(1, url)], "page_id int, url string")).first()
+    assert (row.rule, row.verdict, len(row.host)) == ("example.com/en/", "block", 100_011)
+    assert url_rules.judged(spark.createDataFrame([], "page_id int, url string")).count() == 0
+
+
 def test_cascade_is_exact_over_its_universe(spark):
     universe = spark.range(5000).select(F.concat(F.lit("k"), "id").alias("key"))
     listed = universe.where(F.crc32(F.col("key").cast("binary")) % 9 == 0)
