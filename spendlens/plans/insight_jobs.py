@@ -320,7 +320,7 @@ def peer_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def peer_nested(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write one JSON record per customer with all its comparisons, and return them."""
-    path, nested = run_dir(spark, "peer_records"), pr.peer_nested(_peers(spark, data_dir))
+    path, nested = run_dir(spark, "peer_nested"), pr.peer_nested(_peers(spark, data_dir))
     nested.write.json(path)
     return spark.read.schema(nested.schema).json(path)
 

@@ -11,7 +11,7 @@ from spendlens.sources.ledger import clean_ledger
 
 
 def _pandas_inputs(pdf):
-    mx = pdf.txn_date.max()
+    mx = pdf.txn_date[pdf.txn_date <= "2025-01-13"].max()  # later rows are scheduled payments
     f = []
     m0 = (mx - pd.Timedelta(days=30)).to_period("M")
     c0 = m0.end_time.normalize() - pd.Timedelta(days=1)
