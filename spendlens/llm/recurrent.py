@@ -2,8 +2,12 @@
 
 The probability of a word is that of its class times its own within the class, each a
 softmax of the state, so a step costs a few dozen exponentials instead of one for each
-word.  Training truncates backpropagation to short windows; the state itself is carried
+word.  The two tokens that stand for no word, often half of a text, are a class of
+their own.  Training truncates backpropagation to short windows; the state itself is carried
 on, in training as in scoring, so a word is scored given the whole text before it.
+
+Many texts are read side by side, one to a lane.  Arrays hold a row for each unit and a
+column for each lane, so each gate is one contiguous block of memory.
 """
 
 from __future__ import annotations
@@ -14,17 +18,16 @@ from dataclasses import dataclass, field
 
 import numpy as np
 
-STATE, SPAN = 32, 16
+STATE, SPAN, LANES = 16, 16, 512
 END, RARE = 0, 1  # tokens: a text's end, and any word outside the vocabulary
 
 
-def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(0.5 * x)
-
-
 def _softmax(x: np.ndarray) -> np.ndarray:
-    x = np.exp(x - x.max(1, keepdims=True))
-    return x / x.sum(1, keepdims=True)
+    """Of each column, in place."""
+    x -= x.max(0)
+    np.exp(x, out=x)
+    x /= x.sum(0)
+    return x
 
 
 @dataclass
@@ -42,10 +45,11 @@ class GatedModel:
 
     @classmethod
     def fresh(cls, tokens: int, seed: int = 7) -> GatedModel:
-        """Random weights for that many tokens, in about as many classes as each has members."""
-        random, members = np.random.default_rng(seed), math.isqrt(max(tokens, 2) - 1) + 1
-        classes = -(-tokens // members)
-        shapes = {"input": (classes * members, 3 * STATE), "state": (STATE, 3 * STATE), "kind": (STATE + 1, classes), "member": (classes, STATE + 1, members)}
+        """Random weights for that many tokens; words are in about as many classes as each has members."""
+        random, members = np.random.default_rng(seed), max(2, math.isqrt(tokens))
+        classes = 1 - (2 - tokens) // members
+        shapes = {"input": (tokens, STATE), "given": (3 * STATE, STATE), "state": (3 * STATE, STATE)}
+        shapes |= {"kind": (classes, STATE + 1), "member": (classes, members, STATE + 1)}
         return cls({name: random.normal(0, 0.1, shape).astype(np.float32) for name, shape in shapes.items()})
 
     def flat(self) -> np.ndarray:
@@ -57,47 +61,73 @@ class GatedModel:
         return GatedModel({k: part.reshape(v.shape).astype(np.float32) for (k, v), part in zip(self.weights.items(), np.split(flat, cuts), strict=True)})
 
     def step(self, tokens: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
-        state = state * (tokens != END)[:, None]
-        given, own = self.weights["input"][tokens], state @ self.weights["state"]
-        gates = _sigmoid(given[:, : 2 * STATE] + own[:, : 2 * STATE])
-        keep, reset = gates[:, :STATE], gates[:, STATE:]
-        fresh = np.tanh(given[:, 2 * STATE :] + reset * own[:, 2 * STATE :])
-        return fresh + keep * (state - fresh), state, own, keep, reset, fresh
+        """The state after one more token in each lane, and what it was made of."""
+        state = state * (tokens != END)
+        given, own = self.weights["given"] @ self.weights["input"][tokens].T, self.weights["state"] @ state
+        gates = own[: 2 * STATE] + given[: 2 * STATE]
+        gates *= 0.5
+        np.tanh(gates, out=gates)
+        gates *= 0.5
+        gates += 0.5
+        keep, reset = gates[:STATE], gates[STATE:]
+        fresh = reset * own[2 * STATE :]
+        fresh += given[2 * STATE :]
+        np.tanh(fresh, out=fresh)
+        after = state - fresh
+        after *= keep
+        after += fresh
+        return after, state, own, keep, reset, fresh
 
     def outputs(self, states: np.ndarray, targets: np.ndarray, gradient: dict[str, np.ndarray] | None = None) -> tuple[np.ndarray, np.ndarray | None]:
-        """Log-probability of each target given its state; with ``gradient``, also the loss's slope by state."""
-        rows = np.concatenate([states, np.ones((len(states), 1), np.float32)], 1)
-        classes, _, members = self.weights["member"].shape
-        kinds, slope = targets // members, None
-        chance = _softmax(rows @ self.weights["kind"])
-        logs = np.log(chance[np.arange(len(rows)), kinds])
-        if gradient is not None:
-            chance[np.arange(len(rows)), kinds] -= 1
-            gradient["kind"] += rows.T @ chance
-            slope = chance @ self.weights["kind"].T
-        order = np.argsort(kinds, kind="stable")
-        cuts = np.searchsorted(kinds[order], np.arange(classes + 1))
-        for kind in np.flatnonzero(np.diff(cuts)):
-            there = order[cuts[kind] : cuts[kind + 1]]
-            inside, member = _softmax(rows[there] @ self.weights["member"][kind]), targets[there] % members
-            logs[there] += np.log(inside[np.arange(len(there)), member])
+        """Log-probability of each target given its state, a row; with ``gradient``, also the loss's slope by state."""
+        kind_weights, member_weights = self.weights["kind"], self.weights["member"]
+        classes, members, _ = member_weights.shape
+        spare = (classes - 1) * members + 2 - len(self.weights["input"])  # places of the last class that no word takes
+        kinds, member = np.divmod(targets + (members - 2), members)  # END and RARE are the last of the first class
+        order = np.argsort(kinds.astype(np.uint16) if classes < 1 << 16 else kinds, kind="stable")
+        kinds, member = kinds[order], member[order]
+        rows = np.ones((len(order), STATE + 1), np.float32)
+        rows[:, :-1] = states[order]
+        logs, slope = np.empty(len(order), np.float32), np.empty_like(rows) if gradient is not None else None
+        for start in range(0, len(order), LANES):  # small enough to stay in the processor's cache
+            part = slice(start, min(start + LANES, len(order)))
+            chance, at = _softmax(kind_weights @ rows[part].T), (kinds[part], np.arange(part.stop - start))
+            logs[part] = np.log(chance[at])
             if gradient is not None:
-                inside[np.arange(len(there)), member] -= 1
-                gradient["member"][kind] += rows[there].T @ inside
-                slope[there] += inside @ self.weights["member"][kind].T
-        return logs, None if slope is None else slope[:, :-1]
-
-    def train(self, tokens: np.ndarray, moments: Moments, lanes: int = 256, rate: float = 0.01) -> None:
+                chance[at] -= 1
+                gradient["kind"] += chance @ rows[part]
+                slope[part] = chance.T @ kind_weights
+        cuts = np.searchsorted(kinds, np.arange(classes + 1)).tolist()
+        for kind, (first, end) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
+            least, most = 0 if kind else members - 2, members if kind < classes - 1 else members - spare
+            own = member_weights[kind, least:most]
+            for start in range(first, end, LANES):
+                part = slice(start, min(start + LANES, end))
+                inside, at = _softmax(own @ rows[part].T), (member[part] - least, np.arange(part.stop - start))
+                logs[part] += np.log(inside[at])
+                if gradient is not None:
+                    inside[at] -= 1
+                    gradient["member"][kind, least:most] += inside @ rows[part]
+                    slope[part] += inside.T @ own
+        out = np.empty_like(logs)
+        out[order] = logs
+        if slope is None:
+            return out, None
+        slopes = np.empty((len(order), STATE), np.float32)
+        slopes[order] = slope[:, :-1]
+        return out, slopes
+
+    def train(self, tokens: np.ndarray, moments: Moments, lanes: int = LANES, rate: float = 0.03) -> None:
         """Adam on truncated windows of whole texts, each with its END, cut into lanes that are read side by side.
 
         The lanes' last places are filled from the start of ``tokens``, so every token is learnt.
         """
         lanes = min(lanes, max(1, len(tokens) // SPAN))
         steps = -(-len(tokens) // lanes)
-        inputs, targets = (np.resize(x, steps * lanes).reshape(lanes, steps).T for x in (np.roll(tokens, 1), tokens))
+        inputs, targets = (np.ascontiguousarray(np.resize(x, steps * lanes).reshape(lanes, steps).T) for x in (np.roll(tokens, 1), tokens))
         if not moments.mean:
             moments.mean, moments.square = ({k: np.zeros_like(v) for k, v in self.weights.items()} for _ in range(2))
-        state = np.zeros((lanes, STATE), np.float32)
+        state = np.zeros((STATE, lanes), np.float32)
         for start in range(0, steps, SPAN):
             window, wanted = inputs[start : start + SPAN], targets[start : start + SPAN]
             trace = []
@@ -105,31 +135,53 @@ class GatedModel:
                 trace.append(self.step(row, state))
                 state = trace[-1][0]
             gradient = {k: np.zeros_like(v) for k, v in self.weights.items() if k != "input"}
-            _, slopes = self.outputs(np.concatenate([t[0] for t in trace]), wanted.ravel(), gradient)
-            slopes, back = slopes.reshape(len(window), lanes, STATE), np.zeros((lanes, STATE), np.float32)
-            given = np.empty((len(window), lanes, 3 * STATE), np.float32)
-            for at in range(len(window) - 1, -1, -1):
-                _, before, own, keep, reset, fresh = trace[at]
-                back = back + slopes[at]
-                new = back * (1 - keep) * (1 - fresh**2)
-                gates = np.concatenate([back * (before - fresh) * keep * (1 - keep), new * own[:, 2 * STATE :] * reset * (1 - reset)], 1)
-                given[at] = np.concatenate([gates, new], 1)
-                inner = np.concatenate([gates, new * reset], 1)
-                gradient["state"] += before.T @ inner
-                back = (back * keep + inner @ self.weights["state"].T) * (window[at] != END)[:, None]
+            _, slopes = self.outputs(np.concatenate([t[0].T for t in trace]), wanted.ravel(), gradient)
+            given = self._unrolled(window, trace, slopes, gradient)
             order = np.argsort(window.ravel(), kind="stable")
             read, heads = np.unique(window.ravel()[order], return_index=True)
-            gradient["input"] = np.add.reduceat(given.reshape(-1, 3 * STATE)[order], heads)
+            gradient["given"] += given @ self.weights["input"][window.ravel()]
+            gradient["input"] = np.add.reduceat((given.T @ self.weights["given"])[order], heads)
             moments.time += 1
             for name, slope in gradient.items():
-                rows = read if name == "input" else slice(None)  # words that were not read stay as they are
-                slope = np.clip(slope / window.size, -1, 1)
-                mean, square = moments.mean[name][rows], moments.square[name][rows]
-                mean, square = mean + 0.1 * (slope - mean), square + 0.01 * (slope**2 - square)
-                moments.mean[name][rows], moments.square[name][rows] = mean, square
-                self.weights[name][rows] -= rate * (mean / (1 - 0.9**moments.time)) / (np.sqrt(square / (1 - 0.99**moments.time)) + 1e-6)
-
-    def score(self, tokens: np.ndarray, bounds: np.ndarray, lanes: int = 256) -> np.ndarray:
+                self._move(name, read if name == "input" else slice(None), slope / window.size, moments, rate)
+
+    def _unrolled(self, window: np.ndarray, trace: list[tuple[np.ndarray, ...]], slopes: np.ndarray, gradient: dict[str, np.ndarray]) -> np.ndarray:
+        """Go back through a window; the loss's slope by what each token put in."""
+        lanes = window.shape[1]
+        given, back = np.empty((3 * STATE, window.size), np.float32), np.zeros((STATE, lanes), np.float32)
+        inner = np.empty((3 * STATE, lanes), np.float32)
+        for at in range(len(window) - 1, -1, -1):
+            _, before, own, keep, reset, fresh = trace[at]
+            here = slice(at * lanes, (at + 1) * lanes)
+            back += slopes[here].T
+            kept = back * keep
+            new = (back - kept) * (1 - fresh * fresh)
+            inner[:STATE] = (before - fresh) * kept * (1 - keep)
+            through = new * reset
+            inner[STATE : 2 * STATE] = through * own[2 * STATE :] * (1 - reset)
+            inner[2 * STATE :] = new
+            given[:, here] = inner
+            inner[2 * STATE :] = through
+            gradient["state"] += inner @ before.T
+            back = self.weights["state"].T @ inner
+            back += kept
+            back *= window[at] != END
+        return given
+
+    def _move(self, name: str, rows: np.ndarray | slice, slope: np.ndarray, moments: Moments, rate: float) -> None:
+        """One step of Adam; words that were not read stay as they are."""
+        np.clip(slope, -1, 1, out=slope)
+        mean, square = moments.mean[name][rows], moments.square[name][rows]
+        mean = mean + 0.1 * (slope - mean)
+        square = square + 0.01 * (slope * slope - square)
+        moments.mean[name][rows], moments.square[name][rows] = mean, square
+        scale = np.sqrt(square)
+        scale *= 1 / math.sqrt(1 - 0.99**moments.time)
+        scale += 1e-6
+        mean *= rate / (1 - 0.9**moments.time)
+        self.weights[name][rows] -= mean / scale
+
+    def score(self, tokens: np.ndarray, bounds: np.ndarray, lanes: int = LANES) -> np.ndarray:
         """Natural log-probability of each text; ``bounds`` cut ``tokens``, and each text ends with END."""
         sizes, queue = np.diff(bounds), [(0, lane) for lane in range(min(lanes, max(1, len(bounds) - 1)))]
         order: list[list[int]] = [[] for _ in queue]
@@ -139,18 +191,18 @@ class GatedModel:
             heapq.heappush(queue, (filled + int(sizes[text]), lane))
         order.sort(key=lambda texts: -sum(sizes[t] for t in texts))
         lengths = np.array([sum(int(sizes[t]) for t in texts) for texts in order])
-        table = np.zeros((int(lengths.max(initial=0)) + 1, len(order)), np.int64)
+        table = np.zeros((int(lengths.max(initial=0)) + 1, len(order)), np.int32)
         owner = np.zeros((len(table), len(order)), np.int32)
         for lane, texts in enumerate(order):
-            table[1 : lengths[lane] + 1, lane] = np.concatenate([np.zeros(0, np.int64), *(tokens[bounds[t] : bounds[t + 1]] for t in texts)])
+            table[1 : lengths[lane] + 1, lane] = np.concatenate([np.zeros(0, np.int32), *(tokens[bounds[t] : bounds[t + 1]] for t in texts)])
             owner[1 : lengths[lane] + 1, lane] = np.repeat(texts, sizes[texts])
-        total, state = np.zeros(len(sizes)), np.zeros((len(order), STATE), np.float32)
-        for start in range(0, len(table) - 1, 4 * SPAN):
+        total, state = np.zeros(len(sizes)), np.zeros((STATE, len(order)), np.float32)
+        for start in range(0, len(table) - 1, 2 * SPAN):
             states, targets, owners = [], [], []
-            for at in range(start, min(start + 4 * SPAN, len(table) - 1)):
+            for at in range(start, min(start + 2 * SPAN, len(table) - 1)):
                 live = int(np.searchsorted(-lengths, -at, "left"))  # lanes with a word after this one
-                state = self.step(table[at, :live], state[:live])[0]
-                states.append(state)
+                state = self.step(table[at, :live], state[:, :live])[0]
+                states.append(state.T)
                 targets.append(table[at + 1, :live])
                 owners.append(owner[at + 1, :live])
             total += np.bincount(np.concatenate(owners), self.outputs(np.concatenate(states), np.concatenate(targets))[0], len(sizes))

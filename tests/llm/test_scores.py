@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from spendlens.llm import language_model, quality, toxicity, url_rules
+from spendlens.llm import language_model, quality, recurrent, toxicity, url_rules
 from spendlens.llm.words import split_words
 
 words = lambda text: re.findall(r"[^\x20\x09-\x0D]+", text or "")
@@ -125,3 +125,43 @@ def test_language_model_of_repeated_rows_and_empty_tables(table):
 def test_lines_of_unusual_line_ends_are_not_blank(table):
     for mark in ("\x85", "\u2028", "\u2029"):
         assert quality.measured(table({1: f"a\n{mark}\n{mark}"})).first().n_dup_lines == 1
+
+
+def test_recurrent_probabilities_and_slopes():
+    """Probabilities of all next tokens sum to one; slopes equal differences of the loss."""
+    model, random = recurrent.GatedModel.fresh(12), np.random.default_rng(5)
+    start = random.integers(2, 12, 9)
+    chances = [np.exp(model.score(np.append(start, last), np.array([0, 10]))[0] - model.score(start, np.array([0, 9]))[0]) for last in range(12)]
+    assert math.isclose(sum(chances), 1, rel_tol=1e-4)
+    states, targets = random.normal(0, 0.5, (40, recurrent.STATE)).astype(np.float32), random.integers(0, 12, 40)
+    gradient = {k: np.zeros_like(v) for k, v in model.weights.items()}
+    _, slopes = model.outputs(states, targets, gradient)
+    loss = lambda: -float(model.outputs(states, targets)[0].astype(float).sum())
+    for array, slope in [(states, slopes), *((model.weights[k], gradient[k]) for k in ("kind", "member"))]:
+        at = np.unravel_index(np.abs(slope).argmax(), slope.shape)
+        array[at] += 0.01
+        above = loss()
+        array[at] -= 0.02
+        below = loss()
+        array[at] += 0.01
+        assert math.isclose((above - below) / 0.02, slope[at], rel_tol=0.02)
+
+
+def test_recurrent_slopes_through_time(monkeypatch):
+    """The slopes that training follows, for weights that act through the state, equal differences of the loss."""
+    tokens, model = np.array([2, 3, 4, 2, 3, 5, 0, 4, 4, 3, 2, 2, 3, 4, 5, 0]), recurrent.GatedModel.fresh(6)
+    for weights in model.weights.values():
+        weights *= 5
+    found = {}
+    monkeypatch.setattr(model, "_move", lambda name, rows, slope, *_: found.update({name: (rows, slope * len(tokens))}))
+    model.train(tokens, recurrent.Moments(), lanes=1)
+    loss = lambda: -float(model.score(tokens[:7], np.array([0, 7]))[0] + model.score(tokens[7:], np.array([0, 9]))[0])
+    for name in ("input", "given", "state"):
+        rows, slope = found[name]
+        at = np.unravel_index(np.abs(slope).argmax(), slope.shape)
+        place = (rows[at[0]], at[1]) if name == "input" else at
+        model.weights[name][place] += 0.01
+        above = loss()
+        model.weights[name][place] -= 0.02
+        assert math.isclose((above - loss()) / 0.02, slope[at], rel_tol=0.03)
+        model.weights[name][place] += 0.01
