@@ -41,15 +41,18 @@ READ_TOKENS = 2_000_000
 
 
 def _slots(words: Words, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Token of each word, and word hashes; ``vocabulary`` is sorted and word i has token i + 2."""
+    """Token of each word, and word hashes; word i of ``vocabulary`` has token i + 2."""
     hashes = words.hashes(fold_case=True)
     if not len(vocabulary):
         return np.full(len(hashes), RARE), hashes
-    at = np.minimum(np.searchsorted(vocabulary, hashes), len(vocabulary) - 1)
+    order = np.argsort(vocabulary)
+    at = order[np.minimum(np.searchsorted(vocabulary[order], hashes), len(vocabulary) - 1)]
     return np.where(vocabulary[at] == hashes, at + 2, RARE), hashes
 
 
 def _commonest(docs: DataFrame) -> np.ndarray:
+    """Hashes of the words of the vocabulary, the most frequent first."""
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches, limit=COUNT_BYTES):
             ids, counts = np.unique(split_words(batch.column("text")).hashes(fold_case=True).view(np.int64), return_counts=True)
@@ -59,7 +62,7 @@ def _commonest(docs: DataFrame) -> np.ndarray:
     total = counts.agg(F.sum("n")).first()[0] or 0
     least = counts.where("n > 2").orderBy(F.desc("n")).limit(LEAST_WORDS).agg(F.min("n")).first()[0] or 3
     often = counts.where(F.col("n") >= max(3, min(least, math.sqrt(total) / SPREAD)))
-    return np.sort(often.select("id").toPandas()["id"].to_numpy(np.int64).view(np.uint64))
+    return often.toPandas().sort_values(["n", "id"], ascending=[False, True])["id"].to_numpy(np.int64).view(np.uint64)
 
 
 def _tokens(docs: DataFrame, vocabulary: np.ndarray) -> DataFrame:

@@ -3,7 +3,7 @@
 The probability of a word is that of its class times its own within the class, each a
 softmax of the state, so a step costs a few dozen exponentials instead of one for each
 word.  The two tokens that stand for no word, often half of a text, are a class of
-their own.  Training truncates backpropagation to short windows; the state itself is carried
+their own, and frequent words are in smaller classes than rare ones.  Training truncates backpropagation to short windows; the state itself is carried
 on, in training as in scoring, so a word is scored given the whole text before it.
 
 Many texts are read side by side, one to a lane.  Arrays hold a row for each unit and a
@@ -30,6 +30,17 @@ def _softmax(x: np.ndarray) -> np.ndarray:
     return x
 
 
+def _order(numbers: np.ndarray, limit: int) -> np.ndarray:
+    """Stable order of whole numbers below ``limit``; 16 bits are sorted much faster."""
+    return np.argsort(numbers.astype(np.uint16) if limit <= 1 << 16 else numbers, kind="stable")
+
+
+def class_bounds(tokens: int) -> np.ndarray:
+    """First token of each class, and the end: classes grow as words, in order of frequency, get rarer."""
+    classes = math.isqrt(tokens) // 2 + 1
+    return np.unique(np.append(0, 2 + np.ceil((tokens - 2) * (np.arange(classes + 1) / classes) ** 2).astype(np.int64)))
+
+
 @dataclass
 class Moments:
     """Running means of slopes and of their squares, by which training scales its steps."""
@@ -45,11 +56,10 @@ class GatedModel:
 
     @classmethod
     def fresh(cls, tokens: int, seed: int = 7) -> GatedModel:
-        """Random weights for that many tokens; words are in about as many classes as each has members."""
-        random, members = np.random.default_rng(seed), max(2, math.isqrt(tokens))
-        classes = 1 - (2 - tokens) // members
+        """Random weights for that many tokens, the more frequent ones first."""
+        random = np.random.default_rng(seed)
         shapes = {"input": (tokens, STATE), "given": (3 * STATE, STATE), "state": (3 * STATE, STATE)}
-        shapes |= {"kind": (classes, STATE + 1), "member": (classes, members, STATE + 1)}
+        shapes |= {"kind": (len(class_bounds(tokens)) - 1, STATE + 1), "member": (tokens, STATE + 1)}
         return cls({name: random.normal(0, 0.1, shape).astype(np.float32) for name, shape in shapes.items()})
 
     def flat(self) -> np.ndarray:
@@ -81,11 +91,10 @@ class GatedModel:
     def outputs(self, states: np.ndarray, targets: np.ndarray, gradient: dict[str, np.ndarray] | None = None) -> tuple[np.ndarray, np.ndarray | None]:
         """Log-probability of each target given its state, a row; with ``gradient``, also the loss's slope by state."""
         kind_weights, member_weights = self.weights["kind"], self.weights["member"]
-        classes, members, _ = member_weights.shape
-        spare = (classes - 1) * members + 2 - len(self.weights["input"])  # places of the last class that no word takes
-        kinds, member = np.divmod(targets + (members - 2), members)  # END and RARE are the last of the first class
-        order = np.argsort(kinds.astype(np.uint16) if classes < 1 << 16 else kinds, kind="stable")
-        kinds, member = kinds[order], member[order]
+        bounds = class_bounds(len(member_weights))
+        kinds = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))[targets]
+        order = _order(kinds, len(bounds))
+        kinds, member = kinds[order], (targets - bounds[kinds])[order]
         rows = np.ones((len(order), STATE + 1), np.float32)
         rows[:, :-1] = states[order]
         logs, slope = np.empty(len(order), np.float32), np.empty_like(rows) if gradient is not None else None
@@ -97,17 +106,17 @@ class GatedModel:
                 chance[at] -= 1
                 gradient["kind"] += chance @ rows[part]
                 slope[part] = chance.T @ kind_weights
-        cuts = np.searchsorted(kinds, np.arange(classes + 1)).tolist()
+        cuts = np.searchsorted(kinds, np.arange(len(bounds))).tolist()
         for kind, (first, end) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
-            least, most = 0 if kind else members - 2, members if kind < classes - 1 else members - spare
-            own = member_weights[kind, least:most]
+            places = slice(bounds[kind], bounds[kind + 1])
+            own = member_weights[places]
             for start in range(first, end, LANES):
                 part = slice(start, min(start + LANES, end))
-                inside, at = _softmax(own @ rows[part].T), (member[part] - least, np.arange(part.stop - start))
+                inside, at = _softmax(own @ rows[part].T), (member[part], np.arange(part.stop - start))
                 logs[part] += np.log(inside[at])
                 if gradient is not None:
                     inside[at] -= 1
-                    gradient["member"][kind, least:most] += inside @ rows[part]
+                    gradient["member"][places] += inside @ rows[part]
                     slope[part] += inside.T @ own
         out = np.empty_like(logs)
         out[order] = logs
@@ -137,7 +146,7 @@ class GatedModel:
             gradient = {k: np.zeros_like(v) for k, v in self.weights.items() if k != "input"}
             _, slopes = self.outputs(np.concatenate([t[0].T for t in trace]), wanted.ravel(), gradient)
             given = self._unrolled(window, trace, slopes, gradient)
-            order = np.argsort(window.ravel(), kind="stable")
+            order = _order(window.ravel(), len(self.weights["input"]))
             read, heads = np.unique(window.ravel()[order], return_index=True)
             gradient["given"] += given @ self.weights["input"][window.ravel()]
             gradient["input"] = np.add.reduceat((given.T @ self.weights["given"])[order], heads)
@@ -172,14 +181,18 @@ class GatedModel:
         """One step of Adam; words that were not read stay as they are."""
         np.clip(slope, -1, 1, out=slope)
         mean, square = moments.mean[name][rows], moments.square[name][rows]
-        mean = mean + 0.1 * (slope - mean)
-        square = square + 0.01 * (slope * slope - square)
-        moments.mean[name][rows], moments.square[name][rows] = mean, square
-        scale = np.sqrt(square)
-        scale *= 1 / math.sqrt(1 - 0.99**moments.time)
-        scale += 1e-6
-        mean *= rate / (1 - 0.9**moments.time)
-        self.weights[name][rows] -= mean / scale
+        mean *= 0.9
+        mean += 0.1 * slope
+        slope *= slope
+        slope *= 0.01
+        square *= 0.99
+        square += slope
+        if name == "input":  # only some rows, so these are copies
+            moments.mean[name][rows], moments.square[name][rows] = mean, square
+        scale = np.sqrt(square, out=slope)
+        scale *= (1 - 0.9**moments.time) / (rate * math.sqrt(1 - 0.99**moments.time))
+        scale += 1e-6 / rate
+        self.weights[name][rows] -= np.divide(mean, scale, out=scale)
 
     def score(self, tokens: np.ndarray, bounds: np.ndarray, lanes: int = LANES) -> np.ndarray:
         """Natural log-probability of each text; ``bounds`` cut ``tokens``, and each text ends with END."""
@@ -191,19 +204,21 @@ class GatedModel:
             heapq.heappush(queue, (filled + int(sizes[text]), lane))
         order.sort(key=lambda texts: -sum(sizes[t] for t in texts))
         lengths = np.array([sum(int(sizes[t]) for t in texts) for texts in order])
-        table = np.zeros((int(lengths.max(initial=0)) + 1, len(order)), np.int32)
-        owner = np.zeros((len(table), len(order)), np.int32)
+        # one step after the other, each with the lanes that have a word left
+        live = len(order) - np.searchsorted(lengths[::-1], np.arange(int(lengths.max(initial=0))), "right")
+        steps = np.append(0, np.cumsum(live))
+        table, owner = np.empty(steps[-1], np.int32), np.empty(steps[-1], np.int32)
         for lane, texts in enumerate(order):
-            table[1 : lengths[lane] + 1, lane] = np.concatenate([np.zeros(0, np.int32), *(tokens[bounds[t] : bounds[t + 1]] for t in texts)])
-            owner[1 : lengths[lane] + 1, lane] = np.repeat(texts, sizes[texts])
-        total, state = np.zeros(len(sizes)), np.zeros((STATE, len(order)), np.float32)
-        for start in range(0, len(table) - 1, 2 * SPAN):
-            states, targets, owners = [], [], []
-            for at in range(start, min(start + 2 * SPAN, len(table) - 1)):
-                live = int(np.searchsorted(-lengths, -at, "left"))  # lanes with a word after this one
-                state = self.step(table[at, :live], state[:, :live])[0]
-                states.append(state.T)
-                targets.append(table[at + 1, :live])
-                owners.append(owner[at + 1, :live])
-            total += np.bincount(np.concatenate(owners), self.outputs(np.concatenate(states), np.concatenate(targets))[0], len(sizes))
+            if texts:
+                at = steps[: lengths[lane]] + lane
+                table[at] = np.concatenate([tokens[bounds[t] : bounds[t + 1]] for t in texts])
+                owner[at] = np.repeat(texts, sizes[texts])
+        total, state, last, states, first = np.zeros(len(sizes)), np.zeros((STATE, len(order)), np.float32), np.zeros(len(order), np.int32), [], 0
+        for at, lanes in enumerate(live.tolist()):
+            state = self.step(last[:lanes], state[:, :lanes])[0]
+            states.append(state.T)
+            last, end = table[steps[at] : steps[at + 1]], steps[at + 1]
+            if end - first >= SPAN * LANES or at == len(live) - 1:
+                total += np.bincount(owner[first:end], self.outputs(np.concatenate(states), table[first:end])[0], len(sizes))
+                states, first = [], end
         return total
