@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from spendlens.functions.columns import fixed, sentence_case, money_sum
 from spendlens.operators.aggregates import PAIR, dated_between, hist_stats
+from spendlens.runtime import cut_lineage
 
 Z_THRESHOLD = 2.5
 OVERAGE_THRESHOLD = 25.0
@@ -145,11 +146,18 @@ def severity_rank(col: str = "severity") -> Column:
 
 
 def alerts_sorted(alerts: DataFrame) -> DataFrame:
-    """Display order: severity high, medium, low, then overage descending, then keys."""
-    w = Window.orderBy(severity_rank(), F.desc("overage_pct"), "customer_id", "category")
-    return alerts.select(
-        F.row_number().over(w).cast("long").alias("position"), "customer_id", "category", "severity", "overage_pct"
-    )
+    """Display order: severity high, medium, low, then overage descending, then keys.
+
+    Alerts are sorted by ranges and numbered within each; a range starts at the count
+    of all alerts in the ranges before it, so no task sees all of them.
+    """
+    columns = ["customer_id", "category", "severity", "overage_pct"]
+    ranges = alerts.select(*columns).orderBy(severity_rank(), F.desc("overage_pct"), "customer_id", "category")
+    place = F.monotonically_increasing_id()  # number of the range, then 33 bits for the row in it
+    ranges = cut_lineage(ranges.select(F.shiftright(place, 33).alias("part"), place.bitwiseAND((1 << 33) - 1).alias("nth"), *columns), "sorted_alerts")
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = ranges.groupBy("part").agg(F.count(F.lit(1)).alias("n")).select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
+    return ranges.join(F.broadcast(starts), "part").select((F.col("start") + F.col("nth") + 1).alias("position"), *columns)
 
 
 def top_alerts(alerts: DataFrame, k: int = 10) -> DataFrame:
