@@ -84,3 +84,23 @@ def test_approximate_search_recall(spark, bucket_rows):
             cos = vecs[i] @ vecs[j] / (np.linalg.norm(vecs[i]) * np.linalg.norm(vecs[j]))
             assert abs(cos - r.similarity) <= 1e-6 * max(1.0, abs(cos))
     assert np.mean(shares) >= 0.9
+
+
+def test_vectors_are_copied_to_few_blocks():
+    """Each vector is stored once per block it meets, which once filled the disks of large populations."""
+    assert sim.block_counts(4_000, 4_000) == (3, 3)
+    assert sim.block_counts(40_000, 40_000) == (8, 8)
+    assert sim.block_counts(400_000, 400_000) == (13, 13)
+
+
+def test_many_equal_vectors_rank_by_id(spark):
+    ids = [f"c{i:03d}" for i in range(300)]
+    vecs = np.tile([0.1, 0.7, 0.3], (300, 1))
+    vecs[::50] = [0.9, 0.1, 0.2]
+    df = _frame(spark, ids, vecs)
+    got = {}
+    for r in sim.blocked_top_k(df, df, k=3, block_rows=90).orderBy("customer_id", "rank").collect():
+        got.setdefault(r.customer_id, []).append(r.neighbor_id)
+    assert got["c299"] == ["c298", "c297", "c296"]
+    assert got["c001"] == ["c299", "c298", "c297"]
+    assert got["c250"] == ["c200", "c150", "c100"]
