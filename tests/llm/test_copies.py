@@ -40,6 +40,14 @@ def test_large_families_are_compared_in_blocks(table, monkeypatch):
     assert got == brute_components(chain)
 
 
+def test_only_texts_that_may_link_are_shuffled(table):
+    docs, ids = table({i: "text" for i in range(2000)}), table({i: None for i in range(0, 2000, 40)})
+    inside = {r.doc_id for r in ngram_join._maybe_in(docs, ids).collect()}
+    assert inside >= set(range(0, 2000, 40))
+    assert len(inside) < 60
+    assert {r.doc_id for r in ngram_join._maybe_in(docs, ids, "left_anti").collect()} == set(range(2000)) - inside
+
+
 def test_one_document_of_each_component_stays_whole(table, texts):
     kept = ngram_join.keep_one(table(texts))
     assert kept.columns == ["doc_id", "text", "note", "bucket"]
