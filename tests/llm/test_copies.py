@@ -54,6 +54,12 @@ def test_one_document_of_each_component_stays_whole(table, texts):
     assert sorted(r.doc_id for r in kept.collect()) == [1, 4, 5, 6, 7, 8, 9, 11, 12, 13]
 
 
+def test_documents_without_copies_are_not_shuffled(spark, table, texts, tmp_path):
+    table(dict(reversed(texts.items()))).coalesce(1).write.parquet(f"{tmp_path}/docs")
+    kept = ngram_join.keep_one(spark.read.parquet(f"{tmp_path}/docs"))
+    assert [r.doc_id for r in kept.collect()] == [13, 12, 11, 9, 8, 7, 6, 5, 4, 1]  # the order of the file
+
+
 def test_components_of_a_path(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 40)] + [(50, 60), (None, 3)], "a long, b long")
     found = {r.id: r.component for r in graph.components(links).collect()}
