@@ -72,7 +72,7 @@ def budget_caps(spark: SparkSession, data_dir: str) -> DataFrame:
     minmax = cut_lineage(sim.feature_minmax(feats, customers), "feature_minmax")
     cut_lineage(sim.cf_normalized(feats, customers, minmax), "reference_feature_matrix")
     vectors = cut_lineage(sim.customer_vectors(feats, customers, sim.cell_index(minmax)), "vectors")
-    return sim.budget_caps(txns, cfg, cut_lineage(sim.blocked_top_k(vectors, vectors), "neighbors"))
+    return sim.budget_caps(txns, cfg, cut_lineage(sim.blocked_top_k(vectors, vectors), "neighbors"), feats)
 
 
 _FEATURE_CTE = (

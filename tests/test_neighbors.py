@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import numpy as np
 import pytest
 
+from spendlens.operators import forecast as fc
 from spendlens.operators import similarity as sim
 
 
@@ -104,3 +107,15 @@ def test_many_equal_vectors_rank_by_id(spark):
     assert got["c299"] == ["c298", "c297", "c296"]
     assert got["c001"] == ["c299", "c298", "c297"]
     assert got["c250"] == ["c200", "c150", "c100"]
+
+
+def test_caps_read_own_forecasts_from_the_features(spark, monkeypatch):
+    days = [(f"u{i}", c, dt.date(2024, m, 3), 10.0 * (i + m), 1) for i in range(4) for c in ("Fuel", "Pets")[: 1 + i % 2] for m in (1, 2, 3)]
+    txns = spark.createDataFrame(days, "customer_id string, category string, txn_date date, amount double, n_txn long")
+    config = spark.createDataFrame([("Fuel", 0.2, 0.1), ("Pets", 0.3, 0.1)], "category string, decay double, residual_std_frac double")
+    own = {(r.customer_id, r.category): r.own for r in fc.own_forecast_30d(txns, config).collect()}
+    computed, forecast = [], fc.own_forecast_30d
+    monkeypatch.setattr(fc, "own_forecast_30d", lambda *args: computed.append(1) or forecast(*args))
+    caps = {(r.customer_id, r.category): r.own_forecast_30d for r in sim.budget_caps(txns, config).collect()}
+    assert len(computed) == 1
+    assert caps == {(f"u{i}", c): own.get((f"u{i}", c), 0.0) for i in range(4) for c in ("Fuel", "Pets")}
