@@ -2,7 +2,9 @@
 
 import hashlib
 import re
+import tracemalloc
 
+import numpy as np
 import pytest
 
 from spendlens.llm import graph, ngram_join, substring_dedup
@@ -103,3 +105,15 @@ def test_automaton_matches_every_factor():
 def test_empty_table(table):
     assert ngram_join.linked(table({1: "a"}).where("doc_id > 1")).count() == 0
     assert substring_dedup.removal_report(table({1: "a"}).where("doc_id > 1")).count() == 0
+
+
+def test_counting_shingles_takes_little_more_than_the_shingles():
+    ids = np.random.default_rng(2).integers(0, 4_000_000, 500_000).astype(np.uint64)
+    every, counts = np.unique(ids, return_counts=True)
+    held = [ids[:200_000].copy(), ids[200_000:].copy()]
+    tracemalloc.start()
+    found, often = ngram_join._repeated(held)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found.tolist() == every[counts > 1].tolist() and often.tolist() == counts[counts > 1].tolist()
+    assert peak < 2 * ids.nbytes
