@@ -119,3 +119,24 @@ def test_caps_read_own_forecasts_from_the_features(spark, monkeypatch):
     caps = {(r.customer_id, r.category): r.own_forecast_30d for r in sim.budget_caps(txns, config).collect()}
     assert len(computed) == 1
     assert caps == {(f"u{i}", c): own.get((f"u{i}", c), 0.0) for i in range(4) for c in ("Fuel", "Pets")}
+
+
+def test_large_blocks_compare_shortened_vectors():
+    """A few directions rule out nearly all pairs of a large block; what is found stays exact."""
+    rng = np.random.default_rng(8)
+    right = rng.random((sim.SHORTENED_ROWS, 4)) @ rng.random((4, 60)) + rng.normal(0, 0.01, (sim.SHORTENED_ROWS, 60))
+    right[::97] = 0.0
+    left, own = right[:300], np.arange(300)
+    units = sim._unit(right)[1]
+    axes = sim._main_axes(units)
+    assert axes.shape[1] <= 4
+    short = sim._shortened(units, axes)
+    assert (short[:300] @ short.T >= units[:300] @ units.T - 1e-5).all()
+    norms = np.linalg.norm(right, axis=1)
+    norms[norms == 0] = 1
+    close = left @ right.T / np.outer(norms[:300], norms)
+    close[own, own] = -np.inf
+    rows, columns, found = sim._closest(left, right, own, 10)
+    assert rows.tolist() == np.repeat(own, 10).tolist()
+    assert np.allclose(found.reshape(300, 10), -np.sort(-close, axis=1)[:, :10], atol=1e-12)
+    assert np.allclose(close[rows, columns], found, atol=1e-12)
