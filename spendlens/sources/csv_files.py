@@ -28,6 +28,10 @@ EXPORT_HEADERS = [
 ]
 
 
+#: Rows of an exported file at most, about 100 MB.
+FILE_ROWS = 1_000_000
+
+
 class SchemaMappingError(ValueError):
     """A CSV header lacks a column for one of the four canonical fields."""
 
@@ -47,11 +51,14 @@ def write_export(ledger: DataFrame, path: str) -> str:
 
 
 def write_wide(ledger: DataFrame, path: str) -> None:
-    """Write the wide ledger as CSV into the new folder ``path``, every value as it is."""
+    """Write the wide ledger as CSV into the new folder ``path``, every value as it is.
+
+    No file has more than ``FILE_ROWS`` rows, since each is later read by one task.
+    """
     moment = F.date_format("transaction_date", "yyyy-MM-dd HH:mm:ss.SSSSSS")
     value = lambda name: moment if name == "transaction_date" else F.col(name).cast("string")
     rows = ledger.select(*[value(name).alias(title) for title, name in EXPORT_HEADERS])
-    rows.write.mode("errorifexists").options(header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)
+    rows.write.mode("errorifexists").options(maxRecordsPerFile=FILE_ROWS, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)
 
 
 def import_ledger(spark: SparkSession, path: str, folder: str) -> DataFrame:

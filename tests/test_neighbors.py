@@ -6,7 +6,9 @@ import datetime as dt
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from spendlens.operators import coldstart as cs
 from spendlens.operators import forecast as fc
 from spendlens.operators import similarity as sim
 
@@ -140,3 +142,29 @@ def test_large_blocks_compare_shortened_vectors():
     assert rows.tolist() == np.repeat(own, 10).tolist()
     assert np.allclose(found.reshape(300, 10), -np.sort(-close, axis=1)[:, :10], atol=1e-12)
     assert np.allclose(close[rows, columns], found, atol=1e-12)
+
+
+def _ledger_days(spark):
+    days = [(f"u{i}", c, dt.date(2024, m, 3), 10.0 * (i + m), 1) for i in range(4) for c in ("Fuel", "Pets", "Toys")[: 1 + i % 3] for m in (1, 2, 3)]
+    txns = spark.createDataFrame(days, "customer_id string, category string, txn_date date, amount double, n_txn long")
+    return txns, spark.createDataFrame([("Fuel", 0.2), ("Pets", 0.3)], "category string, decay double")
+
+
+def test_features_deal_the_days_by_pair_once(spark):
+    txns, config = _ledger_days(spark)
+    features = sim.cf_features(txns, F.broadcast(config))
+    assert features._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    found = {(r.category, r.feature): r.value for r in features.where("customer_id = 'u2'").collect()}
+    weights = np.exp(-0.2 * np.array([2, 1, 0]))
+    assert found["Fuel", "forecast"] == pytest.approx(weights @ [30, 40, 50] / weights.sum())
+    assert (found["Toys", "forecast"], found["Toys", "avg_txn"], found["Toys", "max30d"]) == (0.0, 40.0, 90.0)
+
+
+def test_reference_health_reads_own_forecasts_from_the_features(spark, monkeypatch):
+    txns, config = _ledger_days(spark)
+    own = {r.customer_id: r.own for r in fc.own_forecast_30d(txns, config).groupBy("customer_id").agg(F.sum("own").alias("own")).collect()}
+    computed, forecast = [], fc.own_forecast_30d
+    monkeypatch.setattr(fc, "own_forecast_30d", lambda *args: computed.append(1) or forecast(*args))
+    reference = cs.Reference.of(txns, config, dt.date(2024, 3, 31))
+    assert {r.customer_id: r.forecast_30d for r in reference.health.collect()} == pytest.approx(own)
+    assert len(computed) == 1

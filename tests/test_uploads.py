@@ -8,7 +8,10 @@ import re
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from spendlens.runtime import run_dir
+from spendlens.sources import csv_files
 from spendlens.sources import uploads as up
 
 ALIASES = [up.CUSTOMER_ALIASES, up.CATEGORY_ALIASES, up.AMOUNT_ALIASES, up.DATE_ALIASES]
@@ -132,3 +135,18 @@ def test_csv_reader_keeps_text_and_reports_missing_columns(spark, tmp_path):
     q.write_text("Date,User,Memo\n2024-01-02,a,b\n")
     with pytest.raises(csv_files.SchemaMappingError, match="missing column: category"):
         csv_files.read_csv_ledger(spark, str(q))
+
+
+def test_export_is_cut_into_files_that_tasks_share(spark, monkeypatch):
+    """Made-up rows, with a line break inside a field."""
+    monkeypatch.setattr(csv_files, "FILE_ROWS", 10)
+    names = [name for _, name in csv_files.EXPORT_HEADERS]
+    rows = spark.range(35).coalesce(1).select(
+        *[F.concat(F.lit(f"{name}\n"), "id").alias(name) for name in names if name not in ("total_spent", "transaction_date")],
+        F.lit(2.5).alias("total_spent"), F.lit("2024-05-06").cast("timestamp_ntz").alias("transaction_date"),
+    )
+    folder = run_dir(spark, "export_test")
+    csv_files.write_wide(rows, f"{folder}/export")
+    assert len(spark.read.text(f"{folder}/export").inputFiles()) == 4
+    report = csv_files.import_ledger(spark, f"{folder}/export", f"{folder}/imported").first()
+    assert (report.n_rows_in, report.n_rows_out) == (35, 35)
